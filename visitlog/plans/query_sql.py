@@ -130,6 +130,17 @@ visitor_keys AS (SELECT DISTINCT {_VISITOR} AS person FROM visits),
 matches AS (SELECT DISTINCT person FROM contacts WHERE person IN (SELECT person FROM visitor_keys))"""
 
 
+# Public names for the shared pieces, for statements that feed other inputs in.
+RAW_LOG_CTES = _RAW
+ARCHIVE_CTES = _ARCHIVE
+CONTACT_CTES = _CONTACTS
+
+
+def season_sql(date_expr: str) -> str:
+    """SQL for the season of a date text."""
+    return _season(date_expr)
+
+
 def _with(*parts: str) -> str:
     return "WITH " + ",".join(parts) + "\n"
 
