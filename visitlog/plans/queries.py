@@ -28,12 +28,14 @@ from visitlog.operators import visits as V
 from visitlog.operators import xref as X
 from visitlog.operators.forecast import forecast_monthly_tour_visits as _forecast
 from visitlog.operators.topics import description_topic_clusters as _topics
+from visitlog.plans import incremental as I
 from visitlog.plans import jobs
+from visitlog.streaming import log_stream as ST
 from visitlog.runtime import run_folder
 from visitlog.schema import CLEANSED_TABLE, CONTACT_TABLE, LOG_TABLE
 from visitlog.sources.cleansed import read_cleansed_visits as _parse_cleansed
 from visitlog.sources.sinks import cleansed_text, match_list_lines, report_line
-from visitlog.sources.tables import read_cleansed_table, read_contact_table, read_log_table, table_path
+from visitlog.sources.tables import read_cleansed_table, read_contact_table, read_log_table, table_path, table_pattern
 from visitlog.sources.tables import read_log_lines as _read_log_lines
 
 
@@ -402,3 +404,64 @@ def reports_from_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("double").alias("pct"),
     )
     return R.length_report_rows(visits).unionByName(R.statistics_reports(visits)).unionByName(matches)
+
+
+# ------------------------------------------------------------ incremental
+
+def incremental_cleanse_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the log release by release (newest release year first), then
+    delivers the first release again, and returns the resulting visit table.
+
+    Releases are whole files grouped by the year in their file name; the
+    redelivered release adds nothing.
+    """
+    table = I.visit_table(run_folder(spark, "incremental"))
+    lines = log_lines(spark, data_dir)
+    release_year = F.regexp_extract("source_file", r"(\d{4})", 1)
+    years = [r[0] for r in lines.select(release_year.alias("y")).distinct().orderBy(F.desc("y")).collect()]
+    for year in years + years[:1]:
+        I.load_release(spark, lines.where(release_year == F.lit(year)), table)
+    return I.read_visit_table(spark, table)
+
+
+# ------------------------------------------------------------- streaming
+
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.read_log_stream(spark, table_pattern(data_dir, LOG_TABLE))
+
+
+def stream_cleanse_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = ST.stream_paths(run_folder(spark, "stream_cleanse"), with_quarantine=True)
+    ST.start_cleanse_stream(_log_stream(spark, data_dir), paths).awaitTermination()
+    return ST.read_cleansed_stream_output(spark, paths)
+
+
+def stream_tour_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = ST.stream_paths(run_folder(spark, "stream_tour_months"))
+    ST.start_count_stream(_log_stream(spark, data_dir), paths, "tour_year_month").awaitTermination()
+    return ST.latest_totals(spark, paths, ["year_month"])
+
+
+def stream_visitee_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = ST.stream_paths(run_folder(spark, "stream_visitees"))
+    ST.start_count_stream(_log_stream(spark, data_dir), paths, "visitee").awaitTermination()
+    return ST.latest_totals(spark, paths, ["person"])
+
+
+def stream_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = ST.stream_paths(run_folder(spark, "stream_hosts"))
+    ST.start_host_count_stream(_log_stream(spark, data_dir), paths).awaitTermination()
+    return ST.host_totals(spark, paths)
+
+
+def stream_new_contact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = ST.stream_paths(run_folder(spark, "stream_matches"))
+    keys = X.contact_keys(contacts(spark, data_dir))
+    ST.start_contact_match_stream(_log_stream(spark, data_dir), keys, paths).awaitTermination()
+    return ST.read_contact_matches(spark, paths)
+
+
+def stream_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = ST.stream_paths(run_folder(spark, "stream_arrivals"))
+    ST.start_arrivals_stream(_log_stream(spark, data_dir), paths).awaitTermination()
+    return ST.latest_totals(spark, paths, ["day"])

@@ -379,3 +379,33 @@ REPORTS_FROM_RAW_LOG_SQL = (
     + _stats_rows("log_visits")
     + "\nUNION ALL SELECT 'matches', person, CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE) FROM matches"
 )
+
+# ------------------------------------------- streams and incremental loads
+# Their final results, once every line has arrived, equal these batch results.
+
+_CARRIED = "JOIN visit_log_lines l USING (line_id)"
+_VISIT_COLS = "v.visitor_last, v.visitor_first, v.visitor_middle, v.visit_date, v.visitee_last, v.visitee_first, v.description"
+
+STREAM_CLEANSE_LOG_SQL = _raw(
+    f"SELECT v.line_id, l.source_file, l.arrived_at, {_VISIT_COLS} FROM log_visits v {_CARRIED}"
+)
+INCREMENTAL_CLEANSE_BY_FILE_SQL = _raw(f"SELECT v.line_id, l.source_file, {_VISIT_COLS} FROM log_visits v {_CARRIED}")
+STREAM_TOUR_BY_YEAR_MONTH_SQL = _raw(_freq("log_visits", _year_month("visit_date"), "year_month", _TOUR))
+STREAM_VISITEE_COUNTS_SQL = _raw(_freq("log_visits", _VISITEE, "person"))
+STREAM_HOST_COUNTS_SQL = _raw(
+    f"SELECT 'POTUS' AS label, {_count_if(_POTUS)} AS n FROM log_visits "
+    f"UNION ALL SELECT 'FLOTUS', {_count_if(_FLOTUS)} FROM log_visits"
+)
+STREAM_NEW_CONTACT_MATCHES_SQL = (
+    _with(_RAW, _CONTACTS.replace("FROM visits", "FROM log_visits"))
+    + f"""SELECT person, first_arrived_at, CAST(min(line_id) AS BIGINT) AS first_line_id FROM (
+  SELECT {_VISITOR} AS person, l.arrived_at, v.line_id,
+         min(l.arrived_at) OVER (PARTITION BY {_VISITOR}) AS first_arrived_at
+  FROM log_visits v {_CARRIED}
+  WHERE {_VISITOR} IN (SELECT person FROM contacts)
+) WHERE arrived_at = first_arrived_at GROUP BY person, first_arrived_at"""
+)
+STREAM_ARRIVALS_BY_DAY_SQL = _raw(
+    f"SELECT CAST(l.arrived_at AS DATE) AS day, {_N} AS lines, {_count_if('c.reason IS NULL')} AS kept, "
+    f"{_count_if('c.reason IS NOT NULL')} AS rejected FROM raw_class c JOIN visit_log_lines l USING (line_id) GROUP BY 1"
+)

@@ -47,7 +47,8 @@ LOG_LINES_SCHEMA = T.StructType(
         T.StructField("line_id", T.LongType()),
         T.StructField("source_file", T.StringType()),
         T.StructField("line", T.StringType()),
-        T.StructField("arrived_at", T.TimestampType()),
+        # Arrival times are stored as wall-clock values without a zone.
+        T.StructField("arrived_at", T.TimestampNTZType()),
     ]
 )
 

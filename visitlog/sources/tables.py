@@ -27,6 +27,15 @@ def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
+def table_pattern(data_dir: str, table: str) -> str:
+    """A glob matching exactly the Parquet file of ``table``.
+
+    Streaming sources take a folder or a pattern, not a single file; the
+    one-character class makes the pattern match that file alone.
+    """
+    return os.path.join(data_dir, f"{table}.parque[t]")
+
+
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """Raw log lines ``(line_id, source_file, line, arrived_at)`` from Parquet."""
     return spark.read.schema(LOG_LINES_SCHEMA).parquet(path)
