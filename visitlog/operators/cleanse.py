@@ -148,3 +148,20 @@ def cleanse_counts(lines: DataFrame, text_col: str = "line") -> DataFrame:
 
 
 VISIT_OUTPUT_COLUMNS = ["line_id", *VISIT_COLUMNS]
+
+
+REJECT_REASONS = ["width", "header", "no_last_name", "no_first_name"]
+
+
+def rejection_reasons_by_file(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Per release file: lines, kept lines, and lines rejected for each reason.
+
+    A release with many rejections of one kind points at a broken export
+    (cut lines, stray headers, missing names) that should be fixed upstream.
+    """
+    classified = classify_log_lines(lines, text_col, ("source_file",))
+    return classified.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("kept"),
+        *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REJECT_REASONS],
+    )

@@ -107,6 +107,14 @@ def raw_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.raw_width_profile(log_lines(spark, data_dir))
 
 
+def rejection_reasons_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.rejection_reasons_by_file(log_lines(spark, data_dir))
+
+
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.arrival_lag_profile(C.cleanse_visit_log(log_lines(spark, data_dir), keep=("line_id", "arrived_at")))
+
+
 def preview_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.preview(log_visits(spark, data_dir))
 

@@ -409,3 +409,21 @@ STREAM_ARRIVALS_BY_DAY_SQL = _raw(
     f"SELECT CAST(l.arrived_at AS DATE) AS day, {_N} AS lines, {_count_if('c.reason IS NULL')} AS kept, "
     f"{_count_if('c.reason IS NOT NULL')} AS rejected FROM raw_class c JOIN visit_log_lines l USING (line_id) GROUP BY 1"
 )
+
+_REASON_COUNTS = ", ".join(
+    _count_if("reason = '" + r + "'") + " AS " + r for r in ["width", "header", "no_last_name", "no_first_name"]
+)
+REJECTION_REASONS_BY_FILE_SQL = _raw(
+    f"SELECT source_file, {_N} AS lines, {_count_if('reason IS NULL')} AS kept, {_REASON_COUNTS} "
+    "FROM raw_class GROUP BY 1"
+)
+ARRIVAL_LAG_PROFILE_SQL = _raw(
+    """SELECT CAST((year(l.arrived_at) * 12 + month(l.arrived_at))
+              - (CAST(split_part(v.visit_date, '/', 3) AS INTEGER) * 12 + CAST(split_part(v.visit_date, '/', 1) AS INTEGER))
+              AS INTEGER) AS lag_months,
+       CAST(count(*) AS BIGINT) AS n
+FROM log_visits v JOIN visit_log_lines l USING (line_id)
+WHERE regexp_full_match(split_part(v.visit_date, '/', 1), '0[1-9]|1[0-2]')
+  AND regexp_full_match(split_part(v.visit_date, '/', 3), '(19|20|21)[0-9]{2}')
+GROUP BY 1"""
+)
