@@ -35,6 +35,16 @@ def _lines(df, col="line"):
     return [r[0] for r in df.select(col).collect()]
 
 
+def _file_lines(folder):
+    """Lines of a written text output, reading its part files in name order."""
+    out = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                out.extend(fh.read().splitlines())
+    return out
+
+
 def test_cleansed_text_matches_hand_result(visits):
     got = _lines(cleansed_text(visits).orderBy("line_id"))
     assert got == H.CLEANSED_TEXT
@@ -81,17 +91,19 @@ def test_float32_percentage_text(spark):
 def test_reports_from_job(spark, log_lines, out_dir):
     out = jobs.run_cleanse(spark, log_lines, os.path.join(out_dir, "cleanse"))
     for name in [s.name for s in R.LENGTH_REPORTS]:
-        assert _lines(spark.read.text(os.path.join(out.reports, name)), "value") == H.REPORT_LINES[name]
-    written = spark.read.parquet(out.visits)
+        assert _file_lines(jobs.report_path(out.reports, name)) == H.REPORT_LINES[name]
+    written = jobs.read_cleansed_output(spark, out)
     stats_dir = os.path.join(out_dir, "stats")
     jobs.run_stats(spark, written, stats_dir)
     for name, expected in H.REPORT_LINES.items():
         if name.startswith("freq_len_"):
             continue
-        assert _lines(spark.read.text(os.path.join(stats_dir, name)), "value") == expected, name
+        assert _file_lines(jobs.report_path(stats_dir, name)) == expected, name
     # A rerun replaces the earlier output rather than adding to it.
     jobs.run_stats(spark, written, stats_dir)
-    assert _lines(spark.read.text(os.path.join(stats_dir, "freq_description")), "value") == H.REPORT_LINES["freq_description"]
+    assert _file_lines(jobs.report_path(stats_dir, "freq_description")) == H.REPORT_LINES["freq_description"]
+    quarantined = {r.line_id: r.reason for r in jobs.read_quarantine(spark, out).collect()}
+    assert set(quarantined) == {0, 9, 10, 11, 12, 13, 14}
     counts = spark.read.parquet(out.counts).first()
     assert (counts.raw_count, counts.cleansed_count) == (15, 8)
 
@@ -140,11 +152,30 @@ def test_contacts_and_matches(spark, visits):
 def test_match_list_message_when_nothing_matches(spark, visits, out_dir):
     lines = spark.createDataFrame([(1, "l", "Zed,,Nobody,x")], "line_id long, list_name string, line string")
     jobs.run_xref(spark, lines, visits, out_dir, message="nothing matched")
-    assert _lines(spark.read.text(os.path.join(out_dir, "matches")), "value") == ["nothing matched"]
+    assert _file_lines(os.path.join(out_dir, "matches")) == ["nothing matched"]
 
 
 def test_match_list_sorted(spark, visits, out_dir):
     rows = [(i, "made_up.csv", line) for i, (line, _) in enumerate(H.CONTACTS)]
     lines = spark.createDataFrame(rows, "line_id long, list_name string, line string")
     jobs.run_xref(spark, lines, visits, out_dir)
-    assert _lines(spark.read.text(os.path.join(out_dir, "matches")), "value") == H.MATCHES
+    assert _file_lines(os.path.join(out_dir, "matches")) == H.MATCHES
+
+
+def test_multi_part_reports_concatenate_in_order(spark, out_dir):
+    # Made-up keyed counts, large enough to be written by several tasks.
+    rows = [("freq_visitee", f"[p{i % 501:04d}, x]", i % 11 + 1) for i in range(5000)]
+    rows += [("freq_tour_by_season", s, 3) for s in ["Winter", "<unknown>", "Fall"]]
+    keyed = spark.createDataFrame(rows, "report string, key string, n long").groupBy("report", "key").agg(
+        F.sum("n").alias("n")
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        jobs.write_reports(jobs.ordered_report_rows(keyed, R.KEYED_REPORTS), out_dir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    folder = jobs.report_path(out_dir, "freq_visitee")
+    assert len([f for f in os.listdir(folder) if f.startswith("part-")]) > 1
+    expected = sorted(((r.key, r.n) for r in keyed.where("report = 'freq_visitee'").collect()), key=lambda kn: (-kn[1], kn[0]))
+    assert _file_lines(folder) == [f"({k},{n})" for k, n in expected]
+    assert _file_lines(jobs.report_path(out_dir, "freq_tour_by_season")) == ["(<unknown>,3)", "(Fall,3)", "(Winter,3)"]

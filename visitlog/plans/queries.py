@@ -35,19 +35,26 @@ from visitlog.runtime import run_folder
 from visitlog.schema import CLEANSED_TABLE, CONTACT_TABLE, LOG_TABLE
 from visitlog.sources.cleansed import read_cleansed_visits as _parse_cleansed
 from visitlog.sources.sinks import cleansed_text, match_list_lines, report_line
-from visitlog.sources.tables import read_cleansed_table, read_contact_table, read_log_table, table_path, table_pattern
+from visitlog.sources.tables import (
+    read_cleansed_table,
+    read_contact_table,
+    read_log_table,
+    spread,
+    table_path,
+    table_pattern,
+)
 from visitlog.sources.tables import read_log_lines as _read_log_lines
 
 
 # ---------------------------------------------------------------- inputs
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log_table(spark, table_path(data_dir, LOG_TABLE))
+    return spread(read_log_table(spark, table_path(data_dir, LOG_TABLE)))
 
 
 def archive_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of the cleansed archive, parsed from its text lines."""
-    return _parse_cleansed(read_cleansed_table(spark, table_path(data_dir, CLEANSED_TABLE)))
+    return _parse_cleansed(spread(read_cleansed_table(spark, table_path(data_dir, CLEANSED_TABLE))))
 
 
 def contact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +134,7 @@ def tour_season_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleanse_visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the cleansing job and returns the visits table it wrote."""
     out = jobs.run_cleanse(spark, log_lines(spark, data_dir), run_folder(spark, "cleanse"))
-    return spark.read.parquet(out.visits)
+    return jobs.read_cleansed_output(spark, out)
 
 
 def write_cleansed_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,10 +344,9 @@ def write_scalar_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three one-line reports, written by the statistics job and read back."""
     out = run_folder(spark, "stats")
     jobs.run_stats(spark, archive_visits(spark, data_dir), out)
-    folders = {"count_POTUS": "count_POTUS", "count_FLOTUS": "count_FLOTUS", "pct_visitors_on_tour": "pct_visitors_on_tour"}
     frames = [
-        spark.read.text(os.path.join(out, folder)).select(F.lit(report).alias("report"), F.col("value").alias("line"))
-        for report, folder in folders.items()
+        spark.read.text(jobs.report_path(out, folder)).select(F.lit(folder).alias("report"), F.col("value").alias("line"))
+        for folder, _ in jobs.SCALAR_FOLDERS.values()
     ]
     result = frames[0]
     for frame in frames[1:]:
@@ -404,7 +410,7 @@ def reports_from_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse, profile, statistics and matches over the raw log, as one table."""
     out = run_folder(spark, "all")
     jobs.run_all(spark, log_lines(spark, data_dir), contact_lines(spark, data_dir), out)
-    visits = spark.read.parquet(os.path.join(out, "cleanse", "visits"))
+    visits = jobs.read_cleansed_output(spark, jobs.cleanse_outputs(os.path.join(out, "cleanse")))
     matches = X.match_contacts(contacts(spark, data_dir), visits).select(
         F.lit("matches").alias("report"),
         F.col("person").alias("key"),

@@ -36,6 +36,20 @@ def table_pattern(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parque[t]")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than that.
+
+    A table stored as one file with one row group is read by one task, so the
+    per-line parsing would run on one core. Large inputs have far more
+    partitions than cores and pass through unchanged; the decision is made
+    when the plan is built, without running anything.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """Raw log lines ``(line_id, source_file, line, arrived_at)`` from Parquet."""
     return spark.read.schema(LOG_LINES_SCHEMA).parquet(path)
