@@ -16,8 +16,8 @@ from visitlog.operators import reports as R
 from visitlog.operators import stats as S
 from visitlog.operators import xref as X
 from visitlog.plans import jobs
-from visitlog.sources.cleansed import read_cleansed_visits
-from visitlog.sources.sinks import cleansed_text
+from visitlog.sources.cleansed import read_cleansed_text, read_cleansed_visits
+from visitlog.sources.sinks import cleansed_text, write_cleansed_text
 
 
 @pytest.fixture()
@@ -50,6 +50,12 @@ def test_cleansed_text_matches_hand_result(visits):
     assert got == H.CLEANSED_TEXT
 
 
+def test_null_line_is_rejected(spark):
+    lines = spark.createDataFrame([(1, "f", None)], "line_id long, source_file string, line string")
+    assert C.cleanse_visit_log(lines).count() == 0
+    assert [r.reason for r in C.rejected_log_lines(lines).collect()] == ["width"]
+
+
 def test_counts_and_rejections(log_lines):
     counts = C.cleanse_counts(log_lines).first()
     assert (counts.raw_count, counts.cleansed_count) == (15, 8)
@@ -110,10 +116,11 @@ def test_reports_from_job(spark, log_lines, out_dir):
 
 def test_text_round_trip(spark, visits, out_dir):
     path = os.path.join(out_dir, "text")
-    cleansed_text(visits).select("line").write.text(path)
-    back = spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    write_cleansed_text(visits, path)
+    write_cleansed_text(visits, path)  # a rerun replaces the files
+    back = read_cleansed_text(spark, path)
     cols = ["visitor_last", "visitor_first", "visitor_middle", "visit_date", "visitee_last", "visitee_first", "description"]
-    assert sorted(tuple(r) for r in read_cleansed_visits(back).select(cols).collect()) == sorted(
+    assert sorted(tuple(r) for r in back.select(cols).collect()) == sorted(
         tuple(r) for r in visits.select(cols).collect()
     )
 

@@ -40,9 +40,10 @@ def split_fields(text: Column | str, sep: str = ",") -> Column:
     """Cut ``text`` at every ``sep`` and drop trailing empty pieces.
 
     Empty text gives one empty piece and text made only of separators gives
-    none, as a JVM ``String.split`` does. Pieces are not trimmed.
+    none, as a JVM ``String.split`` does. Pieces are not trimmed. A null is
+    read as empty text, so it can never slip through a width test.
     """
-    text = _col(text)
+    text = F.coalesce(_col(text), F.lit(""))
     stripped = F.rtrim(text, F.lit(sep))
     return (
         F.when(text == F.lit(""), F.array(F.lit("")))

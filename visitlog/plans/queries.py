@@ -35,6 +35,8 @@ from visitlog.runtime import run_folder
 from visitlog.schema import CLEANSED_TABLE, CONTACT_TABLE, LOG_TABLE
 from visitlog.sources.cleansed import read_cleansed_visits as _parse_cleansed
 from visitlog.sources.sinks import cleansed_text, match_list_lines, report_line
+from visitlog.sources.sinks import write_cleansed_text as write_text
+from visitlog.sources.sinks import write_match_list as write_matches
 from visitlog.sources.tables import (
     read_cleansed_table,
     read_contact_table,
@@ -138,8 +140,10 @@ def cleanse_visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_cleansed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleansed visits in the ``", "``-joined text form, as written."""
-    return cleansed_text(log_visits(spark, data_dir))
+    """Cleansed visits in the ``", "``-joined text form; also writes them as text files."""
+    visits = log_visits(spark, data_dir)
+    write_text(visits, os.path.join(run_folder(spark, "cleansed_text"), "visits"))
+    return cleansed_text(visits)
 
 
 # --------------------------------------------------------------- profiles
@@ -355,8 +359,10 @@ def write_scalar_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_match_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match list lines with positions, as the cross-reference job writes them."""
-    lines = match_list_lines(match_contacts(spark, data_dir), jobs.NO_MATCH_MESSAGE)
+    """The match list lines with positions; also writes the list as text."""
+    matches = match_contacts(spark, data_dir)
+    write_matches(matches, os.path.join(run_folder(spark, "match_list"), "matches"), jobs.NO_MATCH_MESSAGE)
+    lines = match_list_lines(matches, jobs.NO_MATCH_MESSAGE)
     return O.with_position(lines, ["sort_key"]).select("pos", "line")
 
 

@@ -8,11 +8,12 @@ job with an error naming that line rather than yielding wrong columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlog.functions.text import field, jvm_trim, split_fields
 from visitlog.schema import VISIT_COLUMNS
+from visitlog.sources.tables import read_text_lines
 
 _PIECES = "_pieces"
 
@@ -38,3 +39,11 @@ def parse_cleansed_lines(lines: DataFrame, text_col: str = "line", keep: tuple[s
 def read_cleansed_visits(cleansed_lines: DataFrame) -> DataFrame:
     """Visits ``(line_id, seven columns)`` from an archive of ``(line_id, line)``."""
     return parse_cleansed_lines(cleansed_lines, "line", ("line_id",))
+
+
+def read_cleansed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Visits from cleansed text files under ``path``, as written by the cleansing job.
+
+    Text files carry no line ids, so ``source_file`` names each visit's file.
+    """
+    return parse_cleansed_lines(read_text_lines(spark, path), "value", ("source_file",))
