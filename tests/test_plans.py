@@ -31,7 +31,7 @@ def test_no_python_evaluation(spark, sf0001, name):
 
 def test_line_is_split_once(spark, sf0001):
     optimized = queries.log_visits(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
-    assert optimized.count("split(rtrim(lower(line") == 1
+    assert optimized.count("split(rtrim(coalesce(lower(line") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):

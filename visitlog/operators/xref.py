@@ -82,17 +82,30 @@ def contacts_never_visited(contacts: DataFrame, visits: DataFrame) -> DataFrame:
     return contact_keys(contacts).join(visitor_keys(visits), "person", "left_anti")
 
 
-def xref_counts(contacts: DataFrame, visits: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+def visitor_visit_counts(visits: DataFrame) -> DataFrame:
+    """``(person, visits)``: visits per visitor key, one row per distinct visitor."""
+    return visits.groupBy(visitor_key().alias("person")).agg(F.count(F.lit(1)).alias("visits"))
+
+
+def xref_counts(
+    contacts: DataFrame,
+    visits: DataFrame | None = None,
+    matches: DataFrame | None = None,
+    visitor_counts: DataFrame | None = None,
+) -> DataFrame:
     """One row: contact rows, visit rows and distinct matches.
 
     The three counts are one aggregation over a tagged union, not a product
-    of separate results.
+    of separate results. Given ``visitor_counts`` (from
+    ``visitor_visit_counts``), the visits are not read again.
     """
-    matches = match_contacts(contacts, visits) if matches is None else matches
+    visitor_counts = visitor_visit_counts(visits) if visitor_counts is None else visitor_counts
+    if matches is None:
+        matches = contact_keys(contacts).join(visitor_counts.select("person"), "person", "left_semi")
     tagged = (
-        contacts.select(F.lit(1).alias("c"), F.lit(0).alias("v"), F.lit(0).alias("m"))
-        .unionByName(visits.select(F.lit(0).alias("c"), F.lit(1).alias("v"), F.lit(0).alias("m")))
-        .unionByName(matches.select(F.lit(0).alias("c"), F.lit(0).alias("v"), F.lit(1).alias("m")))
+        contacts.select(F.lit(1).alias("c"), F.lit(0).cast("long").alias("v"), F.lit(0).alias("m"))
+        .unionByName(visitor_counts.select(F.lit(0).alias("c"), F.col("visits").cast("long").alias("v"), F.lit(0).alias("m")))
+        .unionByName(matches.select(F.lit(0).alias("c"), F.lit(0).cast("long").alias("v"), F.lit(1).alias("m")))
     )
     return tagged.agg(
         F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("contact_count"),
