@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlog.functions.dates import season, year_month
+from visitlog.functions.dates import date_class, season, year_month
 from visitlog.functions.numeric import percent
 from visitlog.operators.visits import is_host, is_tour, visitee_key, visitor_key
 from visitlog.schema import FLOTUS, FLOTUS_LABEL, POTUS, POTUS_LABEL, TOUR_KEYWORD
@@ -176,3 +176,24 @@ def visitor_summary(visits: DataFrame, keyword: str = TOUR_KEYWORD) -> DataFrame
         F.count_if(is_host(POTUS)).alias("potus_visits"),
         F.count_if(is_host(FLOTUS)).alias("flotus_visits"),
     )
+
+
+def visitor_first_last_visit(visits: DataFrame) -> DataFrame:
+    """Per visitor: first and last visit on a real calendar date, and how many such visits.
+
+    Only visits whose date is a valid Gregorian date count; visitors without
+    any are left out. Repeat visitors show a span between the two dates.
+    """
+    valid = date_class("visit_date") == F.lit("valid")
+    day = F.when(
+        valid,
+        F.make_date(
+            F.split_part("visit_date", F.lit("/"), F.lit(3)).cast("int"),
+            F.split_part("visit_date", F.lit("/"), F.lit(1)).cast("int"),
+            F.split_part("visit_date", F.lit("/"), F.lit(2)).cast("int"),
+        ),
+    )
+    dated = visits.select(visitor_key().alias("person"), day.alias("day")).where(F.col("day").isNotNull())
+    return dated.groupBy("person").agg(
+        F.min("day").alias("first_visit"), F.max("day").alias("last_visit"), _count().alias("dated_visits")
+    )

@@ -288,6 +288,10 @@ def visitors_of_both_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.visitors_of_both_hosts(archive_visits(spark, data_dir))
 
 
+def visitor_first_last_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.visitor_first_last_visit(archive_visits(spark, data_dir))
+
+
 def visitor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.visitor_summary(archive_visits(spark, data_dir))
 

@@ -427,3 +427,11 @@ WHERE regexp_full_match(split_part(v.visit_date, '/', 1), '0[1-9]|1[0-2]')
   AND regexp_full_match(split_part(v.visit_date, '/', 3), '(19|20|21)[0-9]{2}')
 GROUP BY 1"""
 )
+
+VISITOR_FIRST_LAST_VISIT_SQL = _arch(
+    f"""SELECT {_VISITOR} AS person, min(d) AS first_visit, max(d) AS last_visit, {_N} AS dated_visits
+FROM (SELECT *, CAST(try_strptime(visit_date, '%m/%d/%Y') AS DATE) AS d FROM visits
+      WHERE regexp_full_match(visit_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND split_part(visit_date, '/', 3) <> '0000'
+        AND split_part(visit_date, '/', 1) <> '00' AND split_part(visit_date, '/', 2) <> '00')
+WHERE d IS NOT NULL GROUP BY 1"""
+)
