@@ -100,14 +100,16 @@ def test_reports_from_job(spark, log_lines, out_dir):
         assert _file_lines(jobs.report_path(out.reports, name)) == H.REPORT_LINES[name]
     written = jobs.read_cleansed_output(spark, out)
     stats_dir = os.path.join(out_dir, "stats")
-    jobs.run_stats(spark, written, stats_dir)
+    first = jobs.run_stats(spark, written, stats_dir).folder
     for name, expected in H.REPORT_LINES.items():
         if name.startswith("freq_len_"):
             continue
-        assert _file_lines(jobs.report_path(stats_dir, name)) == expected, name
-    # A rerun replaces the earlier output rather than adding to it.
-    jobs.run_stats(spark, written, stats_dir)
-    assert _file_lines(jobs.report_path(stats_dir, "freq_description")) == H.REPORT_LINES["freq_description"]
+        assert _file_lines(jobs.report_path(jobs.latest_run(spark, stats_dir), name)) == expected, name
+    # A rerun becomes the output every reader sees; the earlier run is left as it was.
+    second = jobs.run_stats(spark, written, stats_dir).folder
+    assert jobs.latest_run(spark, stats_dir) == second != first
+    assert os.path.isdir(first)
+    assert _file_lines(jobs.report_path(second, "freq_description")) == H.REPORT_LINES["freq_description"]
     quarantined = {r.line_id: r.reason for r in jobs.read_quarantine(spark, out).collect()}
     assert set(quarantined) == {0, 9, 10, 11, 12, 13, 14}
     counts = spark.read.parquet(out.counts).first()
@@ -117,7 +119,6 @@ def test_reports_from_job(spark, log_lines, out_dir):
 def test_text_round_trip(spark, visits, out_dir):
     path = os.path.join(out_dir, "text")
     write_cleansed_text(visits, path)
-    write_cleansed_text(visits, path)  # a rerun replaces the files
     back = read_cleansed_text(spark, path)
     cols = ["visitor_last", "visitor_first", "visitor_middle", "visit_date", "visitee_last", "visitee_first", "description"]
     assert sorted(tuple(r) for r in back.select(cols).collect()) == sorted(
@@ -158,15 +159,15 @@ def test_contacts_and_matches(spark, visits):
 
 def test_match_list_message_when_nothing_matches(spark, visits, out_dir):
     lines = spark.createDataFrame([(1, "l", "Zed,,Nobody,x")], "line_id long, list_name string, line string")
-    jobs.run_xref(spark, lines, visits, out_dir, message="nothing matched")
-    assert _file_lines(os.path.join(out_dir, "matches")) == ["nothing matched"]
+    run = jobs.run_xref(spark, lines, visits, out_dir, message="nothing matched")
+    assert _file_lines(os.path.join(run, "matches")) == ["nothing matched"]
 
 
 def test_match_list_sorted(spark, visits, out_dir):
     rows = [(i, "made_up.csv", line) for i, (line, _) in enumerate(H.CONTACTS)]
     lines = spark.createDataFrame(rows, "line_id long, list_name string, line string")
-    jobs.run_xref(spark, lines, visits, out_dir)
-    assert _file_lines(os.path.join(out_dir, "matches")) == H.MATCHES
+    run = jobs.run_xref(spark, lines, visits, out_dir)
+    assert _file_lines(os.path.join(run, "matches")) == H.MATCHES
 
 
 def test_multi_part_reports_concatenate_in_order(spark, out_dir):
@@ -178,6 +179,7 @@ def test_multi_part_reports_concatenate_in_order(spark, out_dir):
     )
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
+        out_dir = os.path.join(out_dir, "reports")
         jobs.write_reports(jobs.ordered_report_rows(keyed, R.KEYED_REPORTS), out_dir)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

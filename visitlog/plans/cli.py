@@ -8,12 +8,14 @@
 
 Inputs are Parquet tables with the schemas in ``visitlog.schema``. With
 ``--text`` the log and contact inputs are folders of plain text files
-instead, one record per line. Every output is replaced on a rerun.
+instead, one record per line. Each run writes a new ``run-...`` folder under
+OUT and prints it; the newest complete run is the current output.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,16 +53,17 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"visitlog-{args.job}")
     if args.job == "cleanse":
-        jobs.run_cleanse(spark, _log(spark, args.log, args.text), args.out)
+        print(os.path.dirname(jobs.run_cleanse(spark, _log(spark, args.log, args.text), args.out).lines))
     elif args.job == "stats":
-        jobs.run_stats(spark, read_cleansed_visits(read_cleansed_table(spark, args.cleansed)), args.out)
+        print(jobs.run_stats(spark, read_cleansed_visits(read_cleansed_table(spark, args.cleansed)), args.out).folder)
     elif args.job == "xref":
         visits = read_cleansed_visits(read_cleansed_table(spark, args.cleansed))
-        jobs.run_xref(spark, _contacts(spark, args.contacts, args.text), visits, args.out)
+        print(jobs.run_xref(spark, _contacts(spark, args.contacts, args.text), visits, args.out))
     elif args.job == "all":
-        jobs.run_all(spark, _log(spark, args.log, args.text), _contacts(spark, args.contacts, args.text), args.out)
+        print(jobs.run_all(spark, _log(spark, args.log, args.text), _contacts(spark, args.contacts, args.text), args.out))
     else:
-        incremental.load_release(spark, _log(spark, args.log, args.text), incremental.visit_table(args.out))
+        loaded = incremental.load_release(spark, _log(spark, args.log, args.text), incremental.visit_table(args.out))
+        print("loaded new files" if loaded else "no new files")
 
 
 if __name__ == "__main__":

@@ -344,14 +344,13 @@ def write_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = freq.select("description", "n", report_line("description", "n").alias("line"))
     positioned = O.with_position(lines, O.count_order("description"))
     path = os.path.join(run_folder(spark, "freq_description"), "report")
-    positioned.orderBy("pos").select("line").write.mode("overwrite").text(path)
+    positioned.orderBy("pos").select("line").write.text(path)
     return positioned.select("pos", "line")
 
 
 def write_scalar_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three one-line reports, written by the statistics job and read back."""
-    out = run_folder(spark, "stats")
-    jobs.run_stats(spark, archive_visits(spark, data_dir), out)
+    out = jobs.run_stats(spark, archive_visits(spark, data_dir), run_folder(spark, "stats")).folder
     frames = [
         spark.read.text(jobs.report_path(out, folder)).select(F.lit(folder).alias("report"), F.col("value").alias("line"))
         for folder, _ in jobs.SCALAR_FOLDERS.values()
@@ -412,15 +411,14 @@ def contact_cross_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_statistics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the statistics job and returns its ten reports as one table."""
     visits = archive_visits(spark, data_dir)
-    keyed = jobs.run_stats(spark, visits, run_folder(spark, "stats"))
+    keyed = jobs.run_stats(spark, visits, run_folder(spark, "stats")).keyed
     return R.statistics_reports(visits, keyed)
 
 
 def reports_from_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse, profile, statistics and matches over the raw log, as one table."""
-    out = run_folder(spark, "all")
-    jobs.run_all(spark, log_lines(spark, data_dir), contact_lines(spark, data_dir), out)
-    visits = jobs.read_cleansed_output(spark, jobs.cleanse_outputs(os.path.join(out, "cleanse")))
+    out = jobs.run_all(spark, log_lines(spark, data_dir), contact_lines(spark, data_dir), run_folder(spark, "all"))
+    visits = jobs.read_cleansed_output(spark, out.cleanse)
     matches = X.match_contacts(contacts(spark, data_dir), visits).select(
         F.lit("matches").alias("report"),
         F.col("person").alias("key"),
@@ -455,7 +453,7 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cleanse_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = ST.stream_paths(run_folder(spark, "stream_cleanse"), with_quarantine=True)
+    paths = ST.stream_paths(run_folder(spark, "stream_cleanse"))
     ST.start_cleanse_stream(_log_stream(spark, data_dir), paths).awaitTermination()
     return ST.read_cleansed_stream_output(spark, paths)
 

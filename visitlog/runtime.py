@@ -9,6 +9,7 @@ temporary folder; on a cluster an unset folder is an error.
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 import uuid
@@ -51,3 +52,58 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+# ------------------------------------------------------------ output versions
+#
+# Outputs are never deleted or overwritten in place. Each run of a job writes
+# a fresh folder ``run-<utc time>-<id>`` under its output folder and, once all
+# of its outputs are written, an empty ``_COMPLETE`` marker. Readers take the
+# newest complete run, so a rerun replaces the earlier output for every reader
+# while a run that fails midway is simply never seen.
+
+_MARKER = "_COMPLETE"
+
+
+def new_run_id() -> str:
+    """A sortable, unique id: UTC time to the microsecond plus a random suffix."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path``; empty when it does not exist."""
+    hadoop_path, fs = _fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def start_run(out_dir: str) -> str:
+    """The folder for a new run of a job writing under ``out_dir``."""
+    return os.path.join(out_dir, f"run-{new_run_id()}")
+
+
+def finish_run(spark: SparkSession, run_dir: str) -> str:
+    """Mark ``run_dir`` complete; from now on readers see it."""
+    hadoop_path, fs = _fs(spark, os.path.join(run_dir, _MARKER))
+    fs.create(hadoop_path, False).close()
+    return run_dir
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str:
+    """The newest complete run folder under ``out_dir``."""
+    runs = sorted(
+        name
+        for name in child_names(spark, out_dir)
+        if name.startswith("run-") and path_exists(spark, os.path.join(out_dir, name, _MARKER))
+    )
+    if not runs:
+        raise FileNotFoundError(f"no complete run under {out_dir}")
+    return os.path.join(out_dir, runs[-1])
