@@ -17,7 +17,7 @@ from visitlog.operators import stats as S
 from visitlog.operators import xref as X
 from visitlog.plans import jobs
 from visitlog.sources.cleansed import read_cleansed_text, read_cleansed_visits
-from visitlog.sources.sinks import cleansed_text, write_cleansed_text
+from visitlog.sources.sinks import cleansed_text, write_cleansed_text, write_frequency_report, write_scalar_report
 
 
 @pytest.fixture()
@@ -188,3 +188,15 @@ def test_multi_part_reports_concatenate_in_order(spark, out_dir):
     expected = sorted(((r.key, r.n) for r in keyed.where("report = 'freq_visitee'").collect()), key=lambda kn: (-kn[1], kn[0]))
     assert _file_lines(folder) == [f"({k},{n})" for k, n in expected]
     assert _file_lines(jobs.report_path(out_dir, "freq_tour_by_season")) == ["(<unknown>,3)", "(Fall,3)", "(Winter,3)"]
+
+
+def test_report_sinks_write_ordered_lines(spark, visits, out_dir):
+    freq = S.freq_description(visits)
+    path = os.path.join(out_dir, "freq")
+    write_frequency_report(freq, "description", path, [F.desc("n"), F.asc("description")], single_file=True)
+    assert _file_lines(path) == H.REPORT_LINES["freq_description"]
+    counts = S.pct_visitors_on_tour(visits).select(
+        F.concat(F.lit("(Percent of visitors on a tour,"), percent_float32_text("tour_visits", "total_visits"), F.lit(")")).alias("line")
+    )
+    write_scalar_report(counts, os.path.join(out_dir, "pct"))
+    assert _file_lines(os.path.join(out_dir, "pct")) == H.REPORT_LINES["pct_visitors_on_tour"]

@@ -147,9 +147,6 @@ def cleanse_counts(lines: DataFrame, text_col: str = "line") -> DataFrame:
     )
 
 
-VISIT_OUTPUT_COLUMNS = ["line_id", *VISIT_COLUMNS]
-
-
 REJECT_REASONS = ["width", "header", "no_last_name", "no_first_name"]
 
 
