@@ -431,18 +431,19 @@ def reports_from_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ incremental
 
 def incremental_cleanse_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the log release by release (newest release year first), then
-    delivers the first release again, and returns the resulting visit table.
+    """Loads the log in deliveries of whole release files, newest first, then
+    delivers the first batch again, and returns the resulting visit table.
 
-    Releases are whole files grouped by the year in their file name; the
-    redelivered release adds nothing.
+    A delivery holds the files of four release years (the year in the file
+    name); the redelivered batch adds nothing.
     """
     table = I.visit_table(run_folder(spark, "incremental"))
     lines = log_lines(spark, data_dir)
     release_year = F.regexp_extract("source_file", r"(\d{4})", 1)
     years = [r[0] for r in lines.select(release_year.alias("y")).distinct().orderBy(F.desc("y")).collect()]
-    for year in years + years[:1]:
-        I.load_release(spark, lines.where(release_year == F.lit(year)), table)
+    deliveries = [years[i : i + 4] for i in range(0, len(years), 4)]
+    for batch in deliveries + deliveries[:1]:
+        I.load_release(spark, lines.where(release_year.isin(*batch)), table)
     return I.read_visit_table(spark, table)
 
 
