@@ -94,10 +94,16 @@ def pagerank(
     """``(node, rank)``: weighted PageRank with dangling mass spread evenly.
 
     Solves r(v) = (1-d)/N + d * sum_u r(u) w(u,v)/W(u) + d * D/N, where D is
-    the rank held by nodes without outgoing weight. Ranks sum to 1. Stops
-    when no rank moved by more than ``tolerance`` times the smallest possible
-    rank (1-d)/N; the remaining error is then below d/(1-d) times that.
-    Each round reads one row back: the largest change and the next D.
+    the rank held by nodes without outgoing weight; ranks sum to 1.
+
+    The solution is linear in the single number D: r = a + D * b, where
+    a = (1-d)/N + d * P'a and b = d/N + d * P'b leave the dangling term out.
+    Both are iterated together, one join per round. Without the dangling
+    feedback they settle in about as many rounds as the longest chain of
+    visits, instead of the many rounds the redistributed mass needs. D then
+    follows exactly from D = D(a) / (1 - D(b)). Rounds stop when no entry of a
+    or b moved by more than ``tolerance`` times the smallest possible rank
+    (1-d)/N. Each round reads one number back.
     """
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = materialize(
@@ -110,34 +116,33 @@ def pagerank(
     n = flagged.count()
     if n == 0:
         return flagged.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = materialize(flagged.withColumn("rank", F.lit(1.0 / n)))
-    dangling = ranks.where(~F.col("sends")).agg(F.sum("rank")).first()[0] or 0.0
-    base = (1.0 - damping) / n
+    base, spread = (1.0 - damping) / n, damping / n
+    parts = materialize(flagged.select("node", "sends", F.lit(base).alias("a"), F.lit(spread).alias("b")))
     for _ in range(max_iterations):
         received = (
-            transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            transitions.join(parts.select(F.col("node").alias("src"), "a", "b"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+            .agg(F.sum(F.col("a") * F.col("p")).alias("in_a"), F.sum(F.col("b") * F.col("p")).alias("in_b"))
         )
         updated = materialize(
-            ranks.join(received, "node", "left").select(
+            parts.join(received, "node", "left").select(
                 "node",
                 "sends",
-                (
-                    F.lit(base + damping * dangling / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
-                ).alias("rank"),
-                F.col("rank").alias("previous"),
+                (F.lit(base) + F.lit(damping) * F.coalesce("in_a", F.lit(0.0))).alias("a"),
+                (F.lit(spread) + F.lit(damping) * F.coalesce("in_b", F.lit(0.0))).alias("b"),
+                F.col("a").alias("prev_a"),
+                F.col("b").alias("prev_b"),
             )
         )
-        summary = updated.agg(
-            F.max(F.abs(F.col("rank") - F.col("previous"))).alias("delta"),
-            F.sum(F.when(~F.col("sends"), F.col("rank"))).alias("dangling"),
-        ).first()
-        ranks = updated.drop("previous")
-        dangling = summary["dangling"] or 0.0
-        if (summary["delta"] or 0.0) < tolerance * base:
+        moved = updated.agg(
+            F.max(F.abs(F.col("a") - F.col("prev_a")) + F.abs(F.col("b") - F.col("prev_b")))
+        ).first()[0]
+        parts = updated.drop("prev_a", "prev_b")
+        if (moved or 0.0) < tolerance * base:
             break
-    return ranks.select("node", "rank")
+    sums = parts.where(~F.col("sends")).agg(F.sum("a").alias("da"), F.sum("b").alias("db")).first()
+    dangling = (sums["da"] or 0.0) / (1.0 - (sums["db"] or 0.0))
+    return parts.select("node", (F.col("a") + F.lit(dangling) * F.col("b")).alias("rank"))
 
 
 def visitee_influence_rank(visits: DataFrame, damping: float = 0.85) -> DataFrame:
