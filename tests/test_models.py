@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from visitlog.operators import ordering as O
 from visitlog.operators import sketches as K
 from visitlog.operators import stats as S
 from visitlog.operators import xref as X
-from visitlog.operators.forecast import forecast_monthly_tour_visits
+from visitlog.operators.forecast import forecast_monthly_tour_visits, monthly_tour_series
 from visitlog.operators.profile import approx_length_quantiles, length_profile
 from visitlog.operators.topics import description_topic_clusters
 from visitlog.plans import queries
@@ -170,3 +172,20 @@ def test_topics_cover_descriptions(spark, sf001):
     assert all(r.top_words for r in topics)
     described = visits.where(F.col("description") != "").count()
     assert 0 < sum(r.visits for r in topics) <= described
+
+
+def test_forecast_beats_recent_average_on_held_out_months(spark, data_root):
+    visits = queries.archive_visits(spark, os.path.join(data_root, "sf0.1"))
+    series = {r.t: r.n for r in monthly_tour_series(visits).collect()}
+    last = max(series)
+    cut = last - 12
+    held_out = {f"{t // 12:04d}_{t % 12 + 1:02d}": series.get(t, 0) for t in range(cut + 1, last + 1)}
+    forecast = {
+        r.year_month: r.forecast
+        for r in forecast_monthly_tour_visits(visits, 12, until=f"{cut // 12:04d}_{cut % 12 + 1:02d}").collect()
+    }
+    assert set(forecast) == set(held_out)
+    recent = sum(series.get(t, 0) for t in range(cut - 11, cut + 1)) / 12
+    model_error = sum(abs(forecast[k] - v) for k, v in held_out.items())
+    baseline_error = sum(abs(recent - v) for v in held_out.values())
+    assert model_error < baseline_error

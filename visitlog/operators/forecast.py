@@ -29,13 +29,18 @@ def monthly_tour_series(visits: DataFrame) -> DataFrame:
     return counts.select((year * 12 + month - 1).alias("t"), year.alias("year"), month.alias("month"), "n")
 
 
-def forecast_monthly_tour_visits(visits: DataFrame, horizon: int = 12) -> DataFrame:
+def forecast_monthly_tour_visits(visits: DataFrame, horizon: int = 12, until: str | None = None) -> DataFrame:
     """``(year_month, forecast, trend, seasonal)`` for the ``horizon`` months after the last one seen.
 
     Months without tours inside the observed span count as 0 in the fit.
+    ``until`` (``YYYY_MM``) fits on the months up to and including it only,
+    which is how the forecast is checked against months held out.
     ``forecast`` is never below 0.
     """
     series = monthly_tour_series(visits)
+    if until is not None:
+        year, month = (int(x) for x in until.split("_"))
+        series = series.where(F.col("t") <= year * 12 + month - 1)
     span = series.agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
     months = span.select(F.explode(F.sequence("t0", "t1")).alias("t"))
     filled = months.join(series.select("t", "n"), "t", "left").select(
