@@ -15,7 +15,7 @@ from visitlog.operators import stats as S
 from visitlog.operators import xref as X
 from visitlog.operators.forecast import forecast_monthly_tour_visits, monthly_tour_series
 from visitlog.operators.profile import approx_length_quantiles, length_profile
-from visitlog.operators.topics import description_topic_clusters
+from visitlog.operators.topics import description_features, description_topic_clusters, fit_topics
 from visitlog.plans import queries
 
 
@@ -189,3 +189,14 @@ def test_forecast_beats_recent_average_on_held_out_months(spark, data_root):
     model_error = sum(abs(forecast[k] - v) for k, v in held_out.items())
     baseline_error = sum(abs(recent - v) for v in held_out.values())
     assert model_error < baseline_error
+
+
+def test_trained_topics_explain_held_out_descriptions(spark, data_root):
+    visits = queries.archive_visits(spark, os.path.join(data_root, "sf0.1"))
+    featured, _ = description_features(visits)
+    # A fixed split of the distinct descriptions: about a fifth is held out.
+    held_out = F.pmod(F.xxhash64("description"), F.lit(5)) == 0
+    train, test = featured.where(~held_out), featured.where(held_out)
+    trained = fit_topics(train, k=8, max_iter=20)
+    barely_trained = fit_topics(train, k=8, max_iter=1)
+    assert trained.logPerplexity(test) < barely_trained.logPerplexity(test)

@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def description_topic_clusters(
-    visits: DataFrame, k: int = 8, vocab_size: int = 2_000, max_iter: int = 20, top_words: int = 6, seed: int = 7
-) -> DataFrame:
-    """``(topic, top_words, descriptions, visits, example)`` per learned topic.
+def description_features(visits: DataFrame, vocab_size: int = 2_000):
+    """Distinct non-empty descriptions as word-count vectors, and the fitted vocabulary.
 
-    ``descriptions`` counts distinct description texts assigned to the topic
-    and ``visits`` the visits carrying them. Descriptions without any
-    vocabulary word are left out.
+    Returns ``(featured, vectorizer)``: ``featured`` has ``description``,
+    ``visits`` (how many visits carry it) and ``features``; descriptions
+    without any vocabulary word are left out.
     """
     docs = visits.where(F.col("description") != F.lit("")).groupBy("description").agg(
         F.count(F.lit(1)).alias("visits")
@@ -36,7 +34,25 @@ def description_topic_clusters(
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0).fit(tokens)
     featured = vectorizer.transform(tokens.where(F.size("words") > 0)).select("description", "visits", "features")
     featured = featured.where(F.exists(vector_to_array("features"), lambda x: x > 0))
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(featured)
+    return featured, vectorizer
+
+
+def fit_topics(featured: DataFrame, k: int = 8, max_iter: int = 20, seed: int = 7):
+    """An LDA model of ``k`` topics over the ``features`` of ``featured``."""
+    return LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(featured)
+
+
+def description_topic_clusters(
+    visits: DataFrame, k: int = 8, vocab_size: int = 2_000, max_iter: int = 20, top_words: int = 6, seed: int = 7
+) -> DataFrame:
+    """``(topic, top_words, descriptions, visits, example)`` per learned topic.
+
+    ``descriptions`` counts distinct description texts assigned to the topic
+    and ``visits`` the visits carrying them. Descriptions without any
+    vocabulary word are left out.
+    """
+    featured, vectorizer = description_features(visits, vocab_size)
+    lda = fit_topics(featured, k, max_iter, seed)
     scored = lda.transform(featured).select(
         "description", "visits", F.array_position(
             vector_to_array("topicDistribution"), F.array_max(vector_to_array("topicDistribution"))
