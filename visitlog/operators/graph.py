@@ -60,20 +60,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             .agg(F.min("label").alias("offer"))
         )
         relaxed = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         hop = relaxed.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
-        jumped = relaxed.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
-        )
-        jumped = materialize(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        jumped = materialize(
+            relaxed.join(hop, "label", "left").select(
+                "node", "old", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
+            )
         )
-        labels = jumped
+        # The previous label rides along, so the test for change is a filter
+        # over the checkpointed round, not another join.
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     else:
