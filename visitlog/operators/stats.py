@@ -197,3 +197,24 @@ def visitor_first_last_visit(visits: DataFrame) -> DataFrame:
     return dated.groupBy("person").agg(
         F.min("day").alias("first_visit"), F.max("day").alias("last_visit"), _count().alias("dated_visits")
     )
+
+
+def host_visitor_overlap_by_year(visits: DataFrame) -> DataFrame:
+    """Per year of the visit date: distinct visitors of each host and of both.
+
+    Visits are first reduced to one row per (year, visitor) with a flag per
+    host, a partial aggregation that collapses frequent visitors in each
+    task; the per-year counts then run over those rows. Only years with a
+    visit to either host appear.
+    """
+    year = F.split_part(F.col("visit_date"), F.lit("/"), F.lit(3))
+    per_visitor = (
+        visits.where(is_host(POTUS) | is_host(FLOTUS))
+        .groupBy(year.alias("year"), visitor_key().alias("person"))
+        .agg(F.bool_or(is_host(POTUS)).alias("met_potus"), F.bool_or(is_host(FLOTUS)).alias("met_flotus"))
+    )
+    return per_visitor.groupBy("year").agg(
+        F.count_if("met_potus").alias("potus_visitors"),
+        F.count_if("met_flotus").alias("flotus_visitors"),
+        F.count_if(F.col("met_potus") & F.col("met_flotus")).alias("both_hosts"),
+    )

@@ -292,6 +292,10 @@ def visitor_first_last_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.visitor_first_last_visit(archive_visits(spark, data_dir))
 
 
+def host_visitor_overlap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.host_visitor_overlap_by_year(archive_visits(spark, data_dir))
+
+
 def visitor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.visitor_summary(archive_visits(spark, data_dir))
 

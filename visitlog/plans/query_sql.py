@@ -435,3 +435,14 @@ FROM (SELECT *, CAST(try_strptime(visit_date, '%m/%d/%Y') AS DATE) AS d FROM vis
         AND split_part(visit_date, '/', 1) <> '00' AND split_part(visit_date, '/', 2) <> '00')
 WHERE d IS NOT NULL GROUP BY 1"""
 )
+
+HOST_VISITOR_OVERLAP_BY_YEAR_SQL = _arch(
+    f"""SELECT year, CAST(count(*) FILTER (WHERE met_potus) AS BIGINT) AS potus_visitors,
+       CAST(count(*) FILTER (WHERE met_flotus) AS BIGINT) AS flotus_visitors,
+       CAST(count(*) FILTER (WHERE met_potus AND met_flotus) AS BIGINT) AS both_hosts
+FROM (
+  SELECT split_part(visit_date, '/', 3) AS year, {_VISITOR} AS person,
+         bool_or({_POTUS}) AS met_potus, bool_or({_FLOTUS}) AS met_flotus
+  FROM visits WHERE {_POTUS} OR {_FLOTUS} GROUP BY 1, 2
+) GROUP BY 1"""
+)
