@@ -11,10 +11,12 @@ into shorter sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import string
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,42 +24,70 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from visitlog.llm.blocks import text_blocks
-from visitlog.llm.pretokens import PieceCache, pieces
+from visitlog.llm.pretokens import PATTERN, pieces
+from visitlog.llm.token_counts import byte_characters
 
 ID_BYTES = 4
+KNOWN_PIECES = 1_000_000
 
 _FIELDS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 _TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
 
-def _ids(encoding) -> bytes:
-    return np.asarray(encoding.ids, dtype="<u4").tobytes()
+def _packed(ids: Iterable[int]) -> bytes:
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
+class PieceIds(dict):
+    """The packed ids of each piece of text met so far; a new piece is encoded when it is looked up."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._model = tokenizer.model
+        self._characters = dict(enumerate(byte_characters()))
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(string.punctuation)
+        if len(word) < len(piece) and word.lstrip(" ").isalpha():
+            parts = [word, piece[len(word) :]]
+        elif piece.lstrip(" ").isalpha():
+            parts = [piece]
+        else:
+            parts = PATTERN.findall(piece)
+        if len(parts) > 1:
+            ids = b"".join(map(self.__getitem__, parts))
+        else:
+            symbols = piece.encode().decode("latin-1").translate(self._characters)
+            ids = _packed(token.id for token in self._model.tokenize(symbols))
+        self[piece] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> tuple[Tokenizer, list[str], PieceCache]:
+def _encoder(vocabulary: str) -> tuple[Tokenizer, list[str], PieceIds]:
     tokenizer = Tokenizer.from_str(vocabulary)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    def compute(new: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(new), 10_000):
-            yield from map(_ids, tokenizer.encode_batch(new[first : first + 10_000], add_special_tokens=False))
-
-    return tokenizer, special, PieceCache(compute, limit=300_000)
+    return tokenizer, special, PieceIds(tokenizer)
 
 
-def encode_texts(vocabulary: str, texts: list[str]) -> Iterator[bytes]:
+def encode_texts(vocabulary: str, texts: Iterable[str]) -> Iterator[bytes]:
     """The token ids of each text as little-endian 32-bit integers.
 
     Texts that hold the string of a special token are encoded in one go, since
-    that string may span pieces.
+    that string may span pieces. The ids of known pieces are forgotten once
+    there are ``KNOWN_PIECES``, which bounds a worker's memory.
     """
-    tokenizer, special, cache = _encoder(vocabulary)
-    whole = [any(s in text for s in special) for text in texts]
-    cut = [[] if w else pieces(text) for w, text in zip(whole, texts, strict=True)]
-    cache.learn(cut)
-    for text, w, words in zip(texts, whole, cut, strict=True):
-        yield _ids(tokenizer.encode(text, add_special_tokens=False)) if w else b"".join(map(cache.__getitem__, words))
+    tokenizer, special, known = _encoder(vocabulary)
+    for text in texts:
+        if any(s in text for s in special):
+            yield _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        else:
+            yield b"".join(map(known.__getitem__, pieces(text)))
+        if len(known) > KNOWN_PIECES:
+            known.clear()
 
 
 class HarmonicBins:

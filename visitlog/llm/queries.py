@@ -10,10 +10,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlog.llm import packing, token_counts
+from visitlog.llm import decontamination, packing, quality_rules, rule_classifier, token_counts
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,31 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def text_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Base statistics and the n-gram verdict of every document.
+
+    At most 20,000 documents labelled as good are the trusted target.
+    """
+    labels = read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
+    trusted = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(20_000)
+    return quality_rules.judge_documents(read_table(spark, sf_dir, "documents"), trusted)
+
+
+def hash_remainder(doc_id: str, divisor: int) -> Column:
+    """The CRC-32 of an id's text modulo ``divisor``, which sets documents aside for testing."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(divisor))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labelled ones."""
+    labels = read_table(spark, sf_dir, "labels").where(hash_remainder("doc_id", 5) != 0)
+    scored = rule_classifier.score_quality(read_table(spark, sf_dir, "documents"), labels)
+    held_out = F.coalesce(hash_remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and the share found."""
+    return decontamination.find_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
