@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlog.llm import decontamination, packing, quality_rules, rule_classifier, token_counts
+from visitlog.llm import decontamination, packing, quality_rules, rule_classifier, substring_dedup, token_counts
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,11 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and the share found."""
     return decontamination.find_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def words_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document after repeated passages of 20 words or more are cut."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    cleaned = substring_dedup.remove_repeated_passages(docs, min_words=20)
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), quality_rules.SPACE_PATTERN, " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.btrim(spaced), 256).alias("kept_sha256"))
