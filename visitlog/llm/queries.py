@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlog.llm import decontamination, packing, quality_rules, rule_classifier, substring_dedup, token_counts
+from visitlog.llm import decontamination, packing, quality_rules, rule_classifier, similar_documents, substring_dedup, token_counts
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,9 @@ def words_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     cleaned = substring_dedup.remove_repeated_passages(docs, min_words=20)
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), quality_rules.SPACE_PATTERN, " ")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.btrim(spaced), 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.9 or more of their three-word shingles."""
+    groups = similar_documents.group_similar(read_table(spark, sf_dir, "documents"), shingle_words=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
