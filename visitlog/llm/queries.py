@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlog.llm import decontamination, packing, quality_rules, rule_classifier, similar_documents, substring_dedup, token_counts
+from visitlog.llm import decontamination, packing, page_text, quality_rules, rule_classifier, similar_documents, substring_dedup, token_counts
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.9 or more of their three-word shingles."""
     groups = similar_documents.group_similar(read_table(spark, sf_dir, "documents"), shingle_words=3, percent=90)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page, without what its site's template adds."""
+    return page_text.extract_pages(read_table(spark, sf_dir, "pages"))
