@@ -44,6 +44,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit code for each byte, for hashing runs of bytes."""
+    return _BYTE_CODE[data]
+
+
 @lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base & 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlog.llm import decontamination, packing, page_text, quality_rules, rule_classifier, similar_documents, substring_dedup, token_counts
+from visitlog.llm import decontamination, packing, page_text, quality_rules, rule_classifier, similar_documents, substring_dedup, suffix_dedup, token_counts
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,9 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page, without what its site's template adds."""
     return page_text.extract_pages(read_table(spark, sf_dir, "pages"))
+
+
+def bytes_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document after repeated strings of 100 bytes are cut."""
+    cleaned = suffix_dedup.remove_repeated_bytes(read_table(spark, sf_dir, "documents"), width=100)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
