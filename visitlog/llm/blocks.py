@@ -49,6 +49,11 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
     return _BYTE_CODE[data]
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z folded to a-z."""
+    return _LOWER[data]
+
+
 @lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base & 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)

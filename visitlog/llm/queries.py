@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlog.llm import decontamination, packing, page_text, quality_rules, rule_classifier, similar_documents, substring_dedup, suffix_dedup, token_counts
+from visitlog.llm import decontamination, katz_model, packing, page_text, quality_rules, rule_classifier, similar_documents, substring_dedup, suffix_dedup, token_counts
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,11 @@ def bytes_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document after repeated strings of 100 bytes are cut."""
     cleaned = suffix_dedup.remove_repeated_bytes(read_table(spark, sf_dir, "documents"), width=100)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of every document under a backoff model learned from nine tenths of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(hash_remainder("doc_id", 10) == 0, F.lit(False))
+    scored = katz_model.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
