@@ -10,14 +10,15 @@
 3. Keep maximal repeats: overlapping repeated windows merge into runs, which are
    cut from the text.
 
-Places that share an anchor are never paired with each other. Each window is
-compared with the first place of its sequence only, and that place comes from an
-aggregation that is summed within tasks before it is shuffled.
+Places that share an anchor are never paired with each other: the windows of an
+anchor are sorted, and each is compared with the first of its kind. Surroundings
+that are equal within a block of text are settled there, so of a passage that
+countless documents share, each block sends one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from visitlog.llm.blocks import inside_windows, split_words, text_blocks, window_hashes
+from visitlog.llm.blocks import inside_windows, positions_within, split_words, text_blocks, window_hashes
 
 ANCHOR_WORDS = 5
 
@@ -55,7 +56,13 @@ def _batch(schema: list[tuple[str, pa.DataType]], *columns: np.ndarray) -> pa.Re
 
 
 _ANCHOR_ROWS = [("anchor", pa.int64()), ("id", pa.int64()), ("place", pa.int32())]
-_WINDOW_ROWS = [("anchor", pa.int64()), ("window", pa.int64()), ("id", pa.int64()), ("start", pa.int32())]
+_CONTEXT_ROWS = [("anchor", pa.int64()), ("id", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("context", pa.binary())]
+_RUN_ROWS = [("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
+CONTEXT_SCHEMA = "anchor long, id long, start int, size int, context binary"
+RUN_SCHEMA = "id long, start int, end int"
+
+#: Contexts of about this many bytes are sorted at a time.
+SORT_BYTES = 1 << 21
 
 
 def _list_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +71,78 @@ def _list_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(column)), sizes), column.flatten().to_numpy(zero_copy_only=False)
 
 
+def runs_of_anchors(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last window of each run of windows with the same anchor."""
+    if not len(places):
+        return places, places
+    first = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+    return first, np.r_[first[1:], len(places)] - 1
+
+
+def context_rows(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, contexts: list[bytes]) -> pa.RecordBatch:
+    """Rows for the sort; of equal contexts all but the earliest are repeats already and travel without it."""
+    known: set[bytes] = set()
+    anchors, sent = anchors.view(np.int64).copy(), list(contexts)
+    for i in np.lexsort((starts, ids)):
+        if contexts[i] in known:
+            sent[i], anchors[i] = None, i
+        else:
+            known.add(contexts[i])
+    return _batch(_CONTEXT_ROWS, anchors, ids, starts, sizes, sent)
+
+
+Repeats = Callable[[np.ndarray, np.ndarray, np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def sorted_repeats(rows: DataFrame, find: Repeats) -> DataFrame:
+    """Runs (id, start, end) that ``find`` sees repeated among the contexts of each anchor.
+
+    Anchors arrive in order, so a task holds some whole anchors at a time.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[int, int, int, bytes]] = []
+        size = 0
+
+        def flush() -> pa.RecordBatch:
+            anchors, ids, starts, contexts = zip(*waiting, strict=True)
+            return _batch(_RUN_ROWS, *find(np.array(anchors), np.array(ids), np.array(starts), list(contexts)))
+
+        for batch in batches:
+            columns = [batch.column(name).to_pylist() for name, _ in _CONTEXT_ROWS]
+            settled = [(i, start, start + n) for _, i, start, n, context in zip(*columns, strict=True) if context is None]
+            if settled:
+                yield _batch(_RUN_ROWS, *map(np.array, zip(*settled, strict=True)))
+            for anchor, i, start, _, context in zip(*columns, strict=True):
+                if context is None:
+                    continue
+                if size > SORT_BYTES and anchor != waiting[-1][0]:
+                    yield flush()
+                    waiting, size = [], 0
+                waiting.append((anchor, i, start, context))
+                size += len(context)
+        if waiting:
+            yield flush()
+
+    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, RUN_SCHEMA)
+
+
+def later_runs(keys: tuple[np.ndarray, ...], ids: np.ndarray, places: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs covered by windows whose keys an earlier (id, place) has too; ``owner`` numbers their contexts."""
+    order = np.lexsort((places, ids, *keys))
+    new = np.zeros(len(order), dtype=bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order[1:]] != key[order[:-1]]
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    hit = np.sort(order[(ids[order] != ids[first]) | (places[order] != places[first])])
+    if not len(hit):
+        return ids[:0], places[:0], places[:0]
+    begins = np.flatnonzero(np.r_[True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)])
+    last = np.r_[begins[1:], len(hit)] - 1
+    return ids[hit[begins]], places[hit[begins]], places[hit[last]] + width
+
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """``docs`` without the words that a repeated window of ``min_words`` words covers.
 
@@ -97,31 +176,38 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words:
             ids = block.rows.column("id").to_numpy()[owner]
             yield _batch(_ANCHOR_ROWS, grams[places].view(np.int64), ids, places - words.offsets[owner])
 
-    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = split_words(block)
             starts, places, grams = anchored_windows(words.hashes, words.offsets, min_words, anchor_words)
             row, place = _list_values(block.rows.column("places"))
             seeds = np.zeros(len(words.hashes) + 1, dtype=bool)
             seeds[words.offsets[row] + place] = True
-            chosen = seeds[places]
-            starts, places = starts[chosen], places[chosen]
-            owner = np.searchsorted(words.offsets, starts, side="right") - 1
+            first, last = runs_of_anchors(places)
+            chosen = seeds[places[first]]
+            first, last = first[chosen], last[chosen]
+            owner = np.searchsorted(words.offsets, starts[first], side="right") - 1
             ids = block.rows.column("id").to_numpy()[owner]
-            window = window_hashes(words.hashes, min_words)[starts]
-            yield _batch(_WINDOW_ROWS, grams[places].view(np.int64), window.view(np.int64), ids, starts - words.offsets[owner])
+            windows = window_hashes(words.hashes, min_words)[starts]
+            contexts = [windows[a : b + 1].tobytes() for a, b in zip(first, last, strict=True)]
+            yield context_rows(grams[places[first]], ids, starts[first] - words.offsets[owner], last - first + min_words, contexts)
+
+    def repeats(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        windows = np.frombuffer(b"".join(contexts), dtype=np.int64)
+        owner, place = positions_within(np.r_[0, np.cumsum([len(c) // 8 for c in contexts])])
+        return later_runs((windows, anchors[owner]), ids[owner], starts[owner] + place, owner, min_words)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = split_words(block)
-            row, start = _list_values(block.rows.column("starts"))
             change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
             copies = np.array([c is True for c in block.rows.column("copy").to_pylist()])
             copies &= np.diff(words.offsets) >= min_words
             np.add.at(change, words.offsets[:-1][copies], 1)
             np.add.at(change, words.offsets[1:][copies], -1)
-            np.add.at(change, words.offsets[row] + start, 1)
-            np.add.at(change, words.offsets[row] + start + min_words, -1)
+            for name, step in (("starts", 1), ("ends", -1)):
+                row, place = _list_values(block.rows.column(name))
+                np.add.at(change, words.offsets[row] + place, step)
             removed = np.cumsum(change)[: len(words.hashes)] > 0
             lost = np.r_[0, np.cumsum(removed)][words.offsets]
             lost = lost[1:] - lost[:-1]
@@ -146,12 +232,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words:
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = digests.join(firsts, "digest").where("id > first").select("id").distinct().withColumn("copy", F.lit(True))
     hints = seeds.join(copies, "id", "left_anti")
-    candidates = base.join(hints, "id", "left").mapInArrow(windows, "anchor long, window long, id long, start int")
-    place = F.struct("id", "start")
-    earliest = candidates.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = candidates.join(earliest.drop("n"), ["anchor", "window"]).where(place > F.col("first"))
-    starts = repeats.groupBy("id").agg(F.collect_set("start").alias("starts"))
-    marks = starts.join(copies, "id", "full")
+    runs = sorted_repeats(base.join(hints, "id", "left").mapInArrow(extend, CONTEXT_SCHEMA), repeats)
+    cuts = runs.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    marks = cuts.join(copies, "id", "full")
     row_type = StructType([base.schema["rest"], base.schema["text"], *added])
     cleaned = base.join(marks, "id", "left").mapInArrow(cut, row_type)
     return cleaned.select(*(F.col("text") if n == "text" else F.col("rest")[n].alias(n) for n in names), "n_words", "n_removed")

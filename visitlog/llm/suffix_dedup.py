@@ -23,10 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlog.llm.blocks import byte_codes, inside_windows, text_blocks, window_hashes
-from visitlog.llm.substring_dedup import _batch, _list_values, smallest_in_span
+from visitlog.llm.substring_dedup import (
+    CONTEXT_SCHEMA,
+    _batch,
+    _list_values,
+    context_rows,
+    later_runs,
+    runs_of_anchors,
+    smallest_in_span,
+    sorted_repeats,
+)
 
 ANCHOR_BYTES = 16
-SORT_BYTES = 1 << 21
 
 PERIOD = 31
 COVER = np.array([1, 5, 11, 24, 25, 27])
@@ -81,29 +89,16 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarra
 
 
 def repeated_runs(ids: np.ndarray, begins: np.ndarray, contexts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs (id, start, end) of each context's strings that an earlier context has too."""
-    sizes = np.fromiter(map(len, contexts), dtype=np.int64, count=len(contexts))
+    """Runs (id, start, end) of each context's strings that an earlier place has too."""
     data = np.frombuffer(b"".join(contexts) + bytes(PERIOD), dtype=np.uint8)
-    offsets = np.r_[0, np.cumsum(sizes)]
+    offsets = np.r_[0, np.cumsum([len(c) for c in contexts])]
     starts = inside_windows(offsets, width)
     owner = np.searchsorted(offsets, starts, side="right") - 1
-    place = begins[owner] + starts - offsets[owner]
     label = equal_strings(data, starts, width)
-    order = np.lexsort((place, ids[owner], label))
-    ordered, at = label[order], np.arange(len(order))
-    first = order[np.maximum.accumulate(np.where(np.r_[True, ordered[1:] != ordered[:-1]], at, 0))]
-    again = (ids[owner[order]] > ids[owner[first]]) | (place[order] > place[first])
-    hit = np.sort(order[again])
-    if not len(hit):
-        return ids[:0], begins[:0], begins[:0]
-    new = np.r_[True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)]
-    last = np.r_[np.flatnonzero(new)[1:] - 1, len(hit) - 1]
-    return ids[owner[hit[new]]], place[hit[new]], place[hit[last]] + width
+    return later_runs((label,), ids[owner], begins[owner] + starts - offsets[owner], owner, width)
 
 
 _ANCHORS = [("anchor", pa.int64()), ("id", pa.int64()), ("place", pa.int32())]
-_CONTEXTS = [("anchor", pa.int64()), ("id", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("context", pa.binary())]
-_RUNS = [("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
 
 
 def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
@@ -144,48 +139,14 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
             row, place = _list_values(block.rows.column("places"))
             seeds = np.zeros(len(block.data) + 1, dtype=bool)
             seeds[block.offsets[row] + place] = True
-            new = np.r_[True, places[1:] != places[:-1]] if len(places) else np.zeros(0, dtype=bool)
-            begin, end = np.flatnonzero(new), np.r_[np.flatnonzero(new)[1:], len(places)] - 1 if len(places) else np.zeros(0, dtype=int)
-            chosen = seeds[places[begin]]
-            begin, end = begin[chosen], end[chosen]
-            owner = np.searchsorted(block.offsets, starts[begin], side="right") - 1
+            first, last = runs_of_anchors(places)
+            chosen = seeds[places[first]]
+            first, last = first[chosen], last[chosen]
+            owner = np.searchsorted(block.offsets, starts[first], side="right") - 1
+            raw, ends = block.data.tobytes(), starts[last] + width
+            strings = [raw[a:b] for a, b in zip(starts[first], ends, strict=True)]
             ids = block.rows.column("id").to_numpy()[owner]
-            raw = block.data.tobytes()
-            strings = [raw[a : b + width] for a, b in zip(starts[begin], starts[end], strict=True)]
-            places, begins = grams[places[begin]].view(np.int64).copy(), starts[begin] - block.offsets[owner]
-            # Of equal contexts in a block only the earliest goes to its bucket; the others are repeats already.
-            known: set[bytes] = set()
-            sizes = np.fromiter(map(len, strings), dtype=np.int64, count=len(strings))
-            for i in np.lexsort((begins, ids)):
-                if strings[i] in known:
-                    strings[i], places[i] = None, i
-                else:
-                    known.add(strings[i])
-            yield _batch(_CONTEXTS, places, ids, begins, sizes, strings)
-
-    def sort_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple[int, int, int, bytes]] = []
-        size = 0
-
-        def flush(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-            _, ids, begins, strings = zip(*rows, strict=True)
-            return _batch(_RUNS, *repeated_runs(np.array(ids), np.array(begins), list(strings), width))
-
-        for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in ("anchor", "id", "start", "size", "context")]
-            known = [(i, s, s + n) for _, i, s, n, c in zip(*columns, strict=True) if c is None]
-            if known:
-                yield _batch(_RUNS, *map(np.array, zip(*known, strict=True)))
-            for anchor, i, start, _, context in zip(*columns, strict=True):
-                if context is None:
-                    continue
-                if size > SORT_BYTES and anchor != waiting[-1][0]:
-                    yield flush(waiting)
-                    waiting, size = [], 0
-                waiting.append((anchor, i, start, context))
-                size += len(context)
-        if waiting:
-            yield flush(waiting)
+            yield context_rows(grams[places[first]], ids, starts[first] - block.offsets[owner], ends - starts[first], strings)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -216,8 +177,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     copies = digests.join(firsts, "digest").where("id > first").select("id").distinct().withColumn("copy", F.lit(True))
     # Copies of earlier texts are cut whole; only other documents take part in the search.
     hints = seeds.join(copies, "id", "left_anti")
-    rows = texts.join(hints, "id", "left").mapInArrow(contexts, "anchor long, id long, start int, size int, context binary")
-    runs = rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_buckets, "id long, start int, end int")
+    rows = texts.join(hints, "id", "left").mapInArrow(contexts, CONTEXT_SCHEMA)
+    runs = sorted_repeats(rows, lambda _, ids, begins, strings: repeated_runs(ids, begins, strings, width))
     cuts = runs.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     cleaned = texts.join(cuts.join(copies, "id", "full"), "id", "left").mapInArrow(cut, schema)
