@@ -5,8 +5,9 @@ and constant texts) occur together: over the host's pages they have the same
 vector of occurrence counts. Tokens that share a vector form an equivalence
 class, and a class that spans the host's pages is valid. Valid classes nest by
 their element paths into the template. What a page holds between template tokens
-are slots. Constant texts go with the template, slots under navigation, adverts,
-forms and the like are dropped, and the remaining slots are the main text.
+are slots. Slots under navigation, adverts, forms and the like are dropped. Where
+pages mark their article, its slots are the main text; elsewhere the constant
+texts go with the template, and the remaining slots are the main text.
 
 Occurrence vectors are never collected: a vector is represented by an
 order-independent hash that is combined within tasks before the shuffle, so a
@@ -155,7 +156,7 @@ def main_text(source: str, template: set[str]) -> str:
         dropped, main = roles[path]
         if block_ends:
             end_block()
-        elif not dropped and not (template and not _is_long(text) and "/".join(path) + "\n" + _clean(text) in template):
+        elif not dropped and (main or not template or _is_long(text) or "/".join(path) + "\n" + _clean(text) not in template):
             in_main = main
             parts.append(text)
     end_block()
