@@ -15,7 +15,8 @@ from visitlog.operators import stats as S
 from visitlog.operators import xref as X
 from visitlog.operators.forecast import forecast_monthly_tour_visits, monthly_tour_series
 from visitlog.operators.profile import approx_length_quantiles, length_profile
-from visitlog.operators.topics import description_features, description_topic_clusters, fit_topics
+from visitlog.operators.graph import pagerank
+from visitlog.operators.topics import description_topic_clusters
 from visitlog.plans import queries
 
 
@@ -165,13 +166,42 @@ def test_forecast_covers_next_months(spark, sf001):
     assert months[0] > last_seen
 
 
-def test_topics_cover_descriptions(spark, sf001):
+def test_topics_cover_every_description(spark, sf001):
     visits = queries.archive_visits(spark, sf001)
-    topics = description_topic_clusters(visits, k=4, max_iter=5).collect()
-    assert sorted(r.topic for r in topics) == [0, 1, 2, 3]
-    assert all(r.top_words for r in topics)
-    described = visits.where(F.col("description") != "").count()
-    assert 0 < sum(r.visits for r in topics) <= described
+    topics = description_topic_clusters(visits, k=4).collect()
+    described = visits.where(F.col("description") != "")
+    assert sum(r.visits for r in topics) == described.count()
+    assert len(topics) == described.select("description").distinct().count()
+    assert {r.topic for r in topics} - {None} == {1, 2, 3, 4}
+
+
+def test_topics_of_known_descriptions(spark):
+    # Made-up descriptions: "tour" leads, then "lunch"; the rest form the third topic.
+    texts = ["group tour", "school tour", "staff lunch"] * 3 + ["lunch tour", "budget talk", "--", ""]
+    visits = spark.createDataFrame([(t,) for t in texts], "description string")
+    rows = {r.description: (r.visits, r.topic, r.topic_words) for r in description_topic_clusters(visits, k=3).collect()}
+    assert rows == {
+        "group tour": (3, 1, ["tour", "group", "school"]),
+        "school tour": (3, 1, ["tour", "group", "school"]),
+        "lunch tour": (1, 1, ["tour", "group", "school"]),
+        "staff lunch": (3, 2, ["lunch", "staff"]),
+        "budget talk": (1, 3, ["budget", "talk"]),
+        "--": (1, None, None),
+    }
+
+
+def test_stray_date_leaves_forecast_months_alone(spark, sf001):
+    visits = queries.archive_visits(spark, sf001)
+    stray = visits.where(F.col("description").contains("tour")).limit(1).withColumn("visit_date", F.lit("01/02/2099"))
+    months = [r.year_month for r in forecast_monthly_tour_visits(visits).orderBy("year_month").collect()]
+    assert months == [r.year_month for r in forecast_monthly_tour_visits(visits.unionByName(stray)).orderBy("year_month").collect()]
+
+
+def test_unsettled_ranks_are_an_error(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 1), ("a", "c", 2)], "src string, dst string, w int")
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    with pytest.raises(RuntimeError):
+        pagerank(nodes, edges, max_iterations=1)
 
 
 def test_forecast_beats_recent_average_on_held_out_months(spark, data_root):
@@ -189,14 +219,3 @@ def test_forecast_beats_recent_average_on_held_out_months(spark, data_root):
     model_error = sum(abs(forecast[k] - v) for k, v in held_out.items())
     baseline_error = sum(abs(recent - v) for v in held_out.values())
     assert model_error < baseline_error
-
-
-def test_trained_topics_explain_held_out_descriptions(spark, data_root):
-    visits = queries.archive_visits(spark, os.path.join(data_root, "sf0.1"))
-    featured, _ = description_features(visits)
-    # A fixed split of the distinct descriptions: about a fifth is held out.
-    held_out = F.pmod(F.xxhash64("description"), F.lit(5)) == 0
-    train, test = featured.where(~held_out), featured.where(held_out)
-    trained = fit_topics(train, k=8, max_iter=20)
-    barely_trained = fit_topics(train, k=8, max_iter=1)
-    assert trained.logPerplexity(test) < barely_trained.logPerplexity(test)

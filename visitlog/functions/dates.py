@@ -76,7 +76,7 @@ def year_month(date_text: Column | str) -> Column:
 def month_number(date_text: Column | str) -> Column:
     """The text before the first ``/`` read as a signed decimal integer, else null."""
     text = F.substring_index(_col(date_text), "/", 1)
-    return F.when(text.rlike(r"^[+-]?[0-9]{1,9}$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 
 def season(date_text: Column | str) -> Column:

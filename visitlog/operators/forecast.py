@@ -12,7 +12,7 @@ nothing about when tours happen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlog.functions.dates import year_month
@@ -29,6 +29,20 @@ def monthly_tour_series(visits: DataFrame) -> DataFrame:
     return counts.select((year * 12 + month - 1).alias("t"), year.alias("year"), month.alias("month"), "n")
 
 
+def main_span(series: DataFrame) -> DataFrame:
+    """``(t0, t1)`` of the stretch of months that holds most tours.
+
+    Mistyped dates put a few tours decades away. A gap of more than a year ends a
+    stretch, and the forecast follows the largest one. There is one row for each
+    month, so the ordering over all of them is small whatever the number of visits.
+    """
+    ordered = Window.orderBy("t")
+    gap = F.coalesce((F.col("t") - F.lag("t").over(ordered) > 12).cast("int"), F.lit(0))
+    stretches = series.select("t", "n", gap.alias("gap")).select("t", "n", F.sum("gap").over(ordered).alias("stretch"))
+    sizes = stretches.groupBy("stretch").agg(F.sum("n").alias("n"), F.min("t").alias("t0"), F.max("t").alias("t1"))
+    return sizes.orderBy(F.desc("n"), F.desc("t1")).limit(1).select("t0", "t1")
+
+
 def forecast_monthly_tour_visits(visits: DataFrame, horizon: int = 12, until: str | None = None) -> DataFrame:
     """``(year_month, forecast, trend, seasonal)`` for the ``horizon`` months after the last one seen.
 
@@ -41,7 +55,7 @@ def forecast_monthly_tour_visits(visits: DataFrame, horizon: int = 12, until: st
     if until is not None:
         year, month = (int(x) for x in until.split("_"))
         series = series.where(F.col("t") <= year * 12 + month - 1)
-    span = series.agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
+    span = main_span(series)
     months = span.select(F.explode(F.sequence("t0", "t1")).alias("t"))
     filled = months.join(series.select("t", "n"), "t", "left").select(
         "t", ((F.col("t") % 12) + 1).alias("month"), F.coalesce("n", F.lit(0)).cast("double").alias("y")

@@ -138,6 +138,8 @@ def pagerank(
         parts = updated.drop("prev_a", "prev_b")
         if (moved or 0.0) < tolerance * base:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iterations} rounds")
     sums = parts.where(~F.col("sends")).agg(F.sum("a").alias("da"), F.sum("b").alias("db")).first()
     dangling = (sums["da"] or 0.0) / (1.0 - (sums["db"] or 0.0))
     return parts.select("node", (F.col("a") + F.lit(dangling) * F.col("b")).alias("rank"))

@@ -1,78 +1,56 @@
-"""Topics of visit descriptions, learned from their words.
+"""Topics of visit descriptions, named by the words that most visits use.
 
-Descriptions are tokenized into words, stop words are removed, and a
-vocabulary of the most frequent words (appearing in at least two distinct
-descriptions) is built. Latent Dirichlet Allocation, trained with Spark ML's
-online optimizer on the distinct descriptions, learns ``k`` topics; every
-description is assigned its most probable topic. Training and scoring run on
-executors over mini-batches; only the topic-word matrix (``k`` times the
-vocabulary size, bounded by ``vocab_size``) lives on the driver.
+The leading words of the descriptions anchor the topics: a description belongs
+to the first leading word it holds, and those with words but no leading word form
+the last topic. Every description gets its row, however rare its words are.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlog.runtime import materialize
 
-def description_features(visits: DataFrame, vocab_size: int = 2_000):
-    """Distinct non-empty descriptions as word-count vectors, and the fitted vocabulary.
+TOPIC_WORDS = 5
 
-    Returns ``(featured, vectorizer)``: ``featured`` has ``description``,
-    ``visits`` (how many visits carry it) and ``features``; descriptions
-    without any vocabulary word are left out.
-    """
-    docs = visits.where(F.col("description") != F.lit("")).groupBy("description").agg(
-        F.count(F.lit(1)).alias("visits")
-    )
-    words = RegexTokenizer(inputCol="description", outputCol="raw_words", pattern=r"[^\p{L}]+", minTokenLength=3)
-    stops = StopWordsRemover(inputCol="raw_words", outputCol="words")
-    tokens = stops.transform(words.transform(docs))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0).fit(tokens)
-    featured = vectorizer.transform(tokens.where(F.size("words") > 0)).select("description", "visits", "features")
-    featured = featured.where(F.exists(vector_to_array("features"), lambda x: x > 0))
-    return featured, vectorizer
 
+def described_words(visits: DataFrame) -> DataFrame:
+    """``(description, visits, words)`` of each non-empty description, with its distinct words.
 
-def fit_topics(featured: DataFrame, k: int = 8, max_iter: int = 20, seed: int = 7):
-    """An LDA model of ``k`` topics over the ``features`` of ``featured``."""
-    return LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(featured)
+    Words are unbroken runs of letters, combining marks and digits in lower case.
+    """
+    described = visits.where(F.col("description") != "").groupBy("description").agg(F.count("*").alias("visits"))
+    words = F.filter(F.split(F.lower("description"), r"[^\p{L}\p{M}\p{Nd}]+"), lambda w: w != "")
+    return described.withColumn("words", F.array_distinct(words))
 
 
-def description_topic_clusters(
-    visits: DataFrame, k: int = 8, vocab_size: int = 2_000, max_iter: int = 20, top_words: int = 6, seed: int = 7
-) -> DataFrame:
-    """``(topic, top_words, descriptions, visits, example)`` per learned topic.
+def description_topic_clusters(visits: DataFrame, k: int = 8) -> DataFrame:
+    """``(description, visits, topic, topic_words)`` per distinct non-empty description.
 
-    ``descriptions`` counts distinct description texts assigned to the topic
-    and ``visits`` the visits carrying them. Descriptions without any
-    vocabulary word are left out.
+    ``topic`` runs from 1 to ``k`` and is null for a description without a word.
+    ``topic_words`` are the most used words among those that occur in a larger
+    share of the topic's visits than of all visits.
     """
-    featured, vectorizer = description_features(visits, vocab_size)
-    lda = fit_topics(featured, k, max_iter, seed)
-    scored = lda.transform(featured).select(
-        "description", "visits", F.array_position(
-            vector_to_array("topicDistribution"), F.array_max(vector_to_array("topicDistribution"))
-        ).cast("int").alias("topic_pos")
-    )
-    vocab = F.array(*[F.lit(w) for w in vectorizer.vocabulary]) if vectorizer.vocabulary else F.array().cast("array<string>")
-    topics = lda.describeTopics(top_words).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.concat_ws(" ", F.transform("termIndices", lambda i: F.get(vocab, i))).alias("top_words"),
-    )
-    assigned = scored.select((F.col("topic_pos") - 1).alias("topic"), "description", "visits")
-    summary = assigned.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("descriptions"),
-        F.sum("visits").alias("visits"),
-        F.max_by("description", "visits").alias("example"),
-    )
-    return topics.join(summary, "topic", "left").select(
-        "topic",
-        "top_words",
-        F.coalesce("descriptions", F.lit(0)).cast("long").alias("descriptions"),
-        F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),
-        "example",
+    described = materialize(described_words(visits))
+    by_word = described.select("visits", F.explode("words").alias("word")).groupBy("word").agg(F.sum("visits").alias("n"))
+    leading = [r["word"] for r in by_word.orderBy(F.desc("n"), "word").limit(k - 1).collect()]
+    has_words = F.when(F.size("words") > 0, F.lit(k))
+    topic = reduce(lambda rest, i: F.when(F.array_contains("words", leading[i]), i + 1).otherwise(rest), reversed(range(len(leading))), has_words)
+    assigned = materialize(described.withColumn("topic", topic.cast("int")))
+
+    sizes = assigned.groupBy("topic").agg(F.sum("visits").alias("topic_visits"))
+    total = assigned.agg(F.coalesce(F.sum("visits"), F.lit(0)).alias("n")).first()["n"]
+    used = assigned.select("topic", "visits", F.explode("words").alias("word")).groupBy("topic", "word").agg(F.sum("visits").alias("here"))
+    typical = used.join(by_word, "word").join(sizes, "topic").where(F.col("here") * total > F.col("n") * F.col("topic_visits"))
+    typical = materialize(typical.select("topic", "word", "here"))
+    # One bounded selection for each topic, so no task holds all words of a topic.
+    best = (typical.where(F.col("topic") == t).orderBy(F.desc("here"), "word").limit(TOPIC_WORDS) for t in range(1, k + 1))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("here")).alias("order"), "word")))
+    words = reduce(DataFrame.unionAll, best).groupBy("topic").agg(F.transform(ranked, lambda w: w["word"]).alias("topic_words"))
+    none = F.when(F.col("topic").isNotNull(), F.array().cast("array<string>"))
+    return assigned.join(words, "topic", "left").select(
+        "description", "visits", "topic", F.coalesce("topic_words", none).alias("topic_words")
     )

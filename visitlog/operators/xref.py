@@ -1,11 +1,10 @@
 """Cross-reference of personal contact lists against visitors.
 
-People are compared by their ``[last, first]`` key as exact text. Both sides
-are reduced to distinct keys before they meet, and the reduction is a partial
-aggregation in each scan task, so a visitor who fills a third of the archive
-still costs one row per task. The join between the two key sets is left to
-Spark: it broadcasts the contact side only when its measured size is under
-the broadcast threshold, and otherwise shuffles both key sets.
+People are compared by their ``[last, first]`` key as exact text. Contacts are
+few and visits are many, so visits are filtered by the contact keys first, with
+the contacts on the right of a left-semi join: that is the side Spark can
+broadcast when its size allows, and visits are then never shuffled before they
+are filtered. Only what is left is reduced to distinct keys.
 """
 
 from __future__ import annotations
@@ -72,14 +71,19 @@ def contact_keys(contacts: DataFrame) -> DataFrame:
     return contacts.select("person").distinct()
 
 
+def visits_of_contacts(contacts: DataFrame, visits: DataFrame) -> DataFrame:
+    """The visits whose visitor is a contact, with the visitor key as ``person``."""
+    return visits.withColumn("person", visitor_key()).join(contact_keys(contacts), "person", "left_semi")
+
+
 def match_contacts(contacts: DataFrame, visits: DataFrame) -> DataFrame:
     """Distinct keys that are both a contact and a visitor; visitees never count."""
-    return contact_keys(contacts).join(visitor_keys(visits), "person", "left_semi")
+    return visits_of_contacts(contacts, visits).select("person").distinct()
 
 
 def contacts_never_visited(contacts: DataFrame, visits: DataFrame) -> DataFrame:
     """Distinct contact keys that never occur as a visitor."""
-    return contact_keys(contacts).join(visitor_keys(visits), "person", "left_anti")
+    return contact_keys(contacts).join(match_contacts(contacts, visits), "person", "left_anti")
 
 
 def visitor_visit_counts(visits: DataFrame) -> DataFrame:
@@ -101,7 +105,7 @@ def xref_counts(
     """
     visitor_counts = visitor_visit_counts(visits) if visitor_counts is None else visitor_counts
     if matches is None:
-        matches = contact_keys(contacts).join(visitor_counts.select("person"), "person", "left_semi")
+        matches = visitor_counts.select("person").join(contact_keys(contacts), "person", "left_semi")
     tagged = (
         contacts.select(F.lit(1).alias("c"), F.lit(0).cast("long").alias("v"), F.lit(0).alias("m"))
         .unionByName(visitor_counts.select(F.lit(0).alias("c"), F.col("visits").cast("long").alias("v"), F.lit(0).alias("m")))
@@ -117,16 +121,13 @@ def xref_counts(
 def contact_visit_summary(contacts: DataFrame, visits: DataFrame, keyword: str = TOUR_KEYWORD) -> DataFrame:
     """Visits, tours and host visits of every contact who visited.
 
-    Visits are aggregated per visitor first, so the join meets one row per
-    visitor whatever their number of visits.
     """
-    per_visitor = visits.groupBy(visitor_key().alias("person")).agg(
+    return visits_of_contacts(contacts, visits).groupBy("person").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count_if(is_tour(keyword)).alias("tour_visits"),
         F.count_if(is_host(POTUS)).alias("potus_visits"),
         F.count_if(is_host(FLOTUS)).alias("flotus_visits"),
     )
-    return per_visitor.join(contact_keys(contacts), "person", "left_semi")
 
 
 def contact_list_match_summary(contact_lines: DataFrame, visits: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def contact_list_match_summary(contact_lines: DataFrame, visits: DataFrame) -> D
     )
     people = names.where(F.col("person").isNotNull()).distinct()
     matched = (
-        people.join(visitor_keys(visits), "person", "left_semi")
+        people.join(match_contacts(people, visits), "person", "left_semi")
         .groupBy("list_name")
         .agg(F.count(F.lit(1)).alias("matched_people"))
     )
@@ -173,7 +174,8 @@ def fuzzy_contact_matches(contact_lines: DataFrame, visits: DataFrame) -> DataFr
     surname; each name brings ``length + 1`` keys.
     """
     contacts = contact_names(contact_lines, ()).where("kept").select("last", "first").distinct()
-    visitors = visits.groupBy(F.col("visitor_last").alias("last"), F.col("visitor_first").alias("first")).agg(
+    named = visits.select(F.col("visitor_last").alias("last"), F.col("visitor_first").alias("first"))
+    visitors = named.join(contacts.select("last").distinct(), "last", "left_semi").groupBy("last", "first").agg(
         F.count(F.lit(1)).alias("visits")
     )
     c = contacts.select(

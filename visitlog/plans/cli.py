@@ -26,11 +26,19 @@ from visitlog.sources.cleansed import read_cleansed_visits
 from visitlog.sources.tables import read_cleansed_table, read_contact_table, read_log_table, read_text_lines
 
 
-def _log(spark: SparkSession, path: str, text: bool) -> DataFrame:
+def _log(spark: SparkSession, path: str, text: bool, first_id: int = 0) -> DataFrame:
     if not text:
         return read_log_table(spark, path)
     lines = read_text_lines(spark, path)
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "source_file", F.col("value").alias("line"))
+    line_id = F.monotonically_increasing_id() + first_id
+    return lines.select(line_id.alias("line_id"), "source_file", F.col("value").alias("line"))
+
+
+def _visits(spark: SparkSession, path: str, text: bool) -> DataFrame:
+    if not text:
+        return read_cleansed_visits(read_cleansed_table(spark, path))
+    lines = read_text_lines(spark, path)
+    return read_cleansed_visits(lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")))
 
 
 def _contacts(spark: SparkSession, path: str, text: bool) -> DataFrame:
@@ -49,20 +57,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--cleansed")
     parser.add_argument("--contacts")
     parser.add_argument("--out", required=True)
-    parser.add_argument("--text", action="store_true", help="log and contact inputs are plain text folders")
+    parser.add_argument("--text", action="store_true", help="all inputs are plain text folders")
     args = parser.parse_args(argv)
     spark = build_session(f"visitlog-{args.job}")
     if args.job == "cleanse":
         print(os.path.dirname(jobs.run_cleanse(spark, _log(spark, args.log, args.text), args.out).lines))
     elif args.job == "stats":
-        print(jobs.run_stats(spark, read_cleansed_visits(read_cleansed_table(spark, args.cleansed)), args.out).folder)
+        print(jobs.run_stats(spark, _visits(spark, args.cleansed, args.text), args.out).folder)
     elif args.job == "xref":
-        visits = read_cleansed_visits(read_cleansed_table(spark, args.cleansed))
+        visits = _visits(spark, args.cleansed, args.text)
         print(jobs.run_xref(spark, _contacts(spark, args.contacts, args.text), visits, args.out))
     elif args.job == "all":
         print(jobs.run_all(spark, _log(spark, args.log, args.text), _contacts(spark, args.contacts, args.text), args.out))
     else:
-        loaded = incremental.load_release(spark, _log(spark, args.log, args.text), incremental.visit_table(args.out))
+        table = incremental.visit_table(args.out)
+        lines = _log(spark, args.log, args.text, incremental.next_line_id(spark, table))
+        loaded = incremental.load_release(spark, lines, table)
         print("loaded new files" if loaded else "no new files")
 
 

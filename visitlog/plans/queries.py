@@ -31,7 +31,7 @@ from visitlog.operators.topics import description_topic_clusters as _topics
 from visitlog.plans import incremental as I
 from visitlog.plans import jobs
 from visitlog.streaming import log_stream as ST
-from visitlog.runtime import run_folder
+from visitlog.runtime import export_folder, finish_run, materialize, run_folder, start_run
 from visitlog.schema import CLEANSED_TABLE, CONTACT_TABLE, LOG_TABLE
 from visitlog.sources.cleansed import read_cleansed_visits as _parse_cleansed
 from visitlog.sources.sinks import cleansed_text, match_list_lines, report_line
@@ -41,7 +41,6 @@ from visitlog.sources.tables import (
     read_cleansed_table,
     read_contact_table,
     read_log_table,
-    spread,
     table_path,
     table_pattern,
 )
@@ -51,12 +50,12 @@ from visitlog.sources.tables import read_log_lines as _read_log_lines
 # ---------------------------------------------------------------- inputs
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_log_table(spark, table_path(data_dir, LOG_TABLE)))
+    return read_log_table(spark, table_path(data_dir, LOG_TABLE))
 
 
 def archive_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of the cleansed archive, parsed from its text lines."""
-    return _parse_cleansed(spread(read_cleansed_table(spark, table_path(data_dir, CLEANSED_TABLE))))
+    return _parse_cleansed(read_cleansed_table(spark, table_path(data_dir, CLEANSED_TABLE)))
 
 
 def contact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,8 +346,9 @@ def write_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     freq = freq_description(spark, data_dir)
     lines = freq.select("description", "n", report_line("description", "n").alias("line"))
     positioned = O.with_position(lines, O.count_order("description"))
-    path = os.path.join(run_folder(spark, "freq_description"), "report")
-    positioned.orderBy("pos").select("line").write.text(path)
+    run = start_run(export_folder(spark, "freq_description"))
+    positioned.orderBy("pos").select("line").write.text(os.path.join(run, "report"))
+    finish_run(spark, run)
     return positioned.select("pos", "line")
 
 
@@ -367,8 +367,10 @@ def write_scalar_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_match_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match list lines with positions; also writes the list as text."""
-    matches = match_contacts(spark, data_dir)
-    write_matches(matches, os.path.join(run_folder(spark, "match_list"), "matches"), jobs.NO_MATCH_MESSAGE)
+    matches = materialize(match_contacts(spark, data_dir))
+    run = start_run(export_folder(spark, "match_list"))
+    write_matches(matches, os.path.join(run, "matches"), jobs.NO_MATCH_MESSAGE)
+    finish_run(spark, run)
     lines = match_list_lines(matches, jobs.NO_MATCH_MESSAGE)
     return O.with_position(lines, ["sort_key"]).select("pos", "line")
 
@@ -406,7 +408,7 @@ def fuzzy_contact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_cross_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the cross-reference job and returns the matches it found."""
     out = jobs.run_xref(spark, contact_lines(spark, data_dir), archive_visits(spark, data_dir), run_folder(spark, "xref"))
-    written = spark.read.text(os.path.join(out, "matches"))
+    written = spark.read.text(os.path.join(out, "matches"), lineSep="\n")
     return written.where(F.col("value") != F.lit(jobs.NO_MATCH_MESSAGE)).select(F.col("value").alias("person"))
 
 

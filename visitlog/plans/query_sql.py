@@ -51,7 +51,7 @@ def _year_month(d: str) -> str:
 
 def _season(d: str) -> str:
     m = f"split_part({d}, '/', 1)"
-    mi = f"(CASE WHEN regexp_full_match({m}, '[+-]?[0-9]{{1,9}}') THEN TRY_CAST({m} AS INTEGER) END)"
+    mi = f"(CASE WHEN regexp_full_match({m}, '[+-]?[0-9]+') THEN TRY_CAST({m} AS INTEGER) END)"
     return (
         f"(CASE WHEN {mi} IN (3, 4, 5) THEN 'Spring' WHEN {mi} IN (6, 7, 8) THEN 'Summer' "
         f"WHEN {mi} IN (9, 10, 11) THEN 'Fall' WHEN {mi} IN (12, 1, 2) THEN 'Winter' ELSE '<unknown>' END)"

@@ -21,14 +21,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up for ``checkpoint()``."""
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="visitlog-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(configured)
-    return configured
+        if not configured and not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="visitlog-"))
+    return configured or sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -36,6 +33,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "visitlog-runs", f"{name}-{uuid.uuid4().hex}")
 
 
+def export_folder(spark: SparkSession, name: str) -> str:
+    """The lasting folder of an export; each run in it replaces the one before for readers."""
+    return os.path.join(shared_dir(spark), "visitlog-exports", name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and cut its lineage.
 

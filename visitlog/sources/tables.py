@@ -36,20 +36,6 @@ def table_pattern(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parque[t]")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than that.
-
-    A table stored as one file with one row group is read by one task, so the
-    per-line parsing would run on one core. Large inputs have far more
-    partitions than cores and pass through unchanged; the decision is made
-    when the plan is built, without running anything.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """Raw log lines ``(line_id, source_file, line, arrived_at)`` from Parquet."""
     return spark.read.schema(LOG_LINES_SCHEMA).parquet(path)
@@ -73,18 +59,11 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every text file under ``path`` as ``(source_file, value)``.
 
-    This is the entry for releases delivered as files rather than tables. The
-    text reader strips line endings and nothing else.
+    This is the entry for releases delivered as files rather than tables. Files
+    are named by their path below ``path``, so files of one name in different
+    folders stay apart. The text reader strips line endings and nothing else.
     """
-    return spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path).select(
-        F.col("_metadata.file_name").alias("source_file"), "value"
-    )
-
-
-def load_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three input tables of a data folder, by name."""
-    return {
-        LOG_TABLE: read_log_table(spark, table_path(data_dir, LOG_TABLE)),
-        CLEANSED_TABLE: read_cleansed_table(spark, table_path(data_dir, CLEANSED_TABLE)),
-        CONTACT_TABLE: read_contact_table(spark, table_path(data_dir, CONTACT_TABLE)),
-    }
+    lines = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).option("recursiveFileLookup", True).text(path)
+    full = F.col("_metadata.file_path")
+    below = F.substring_index(full, path.rstrip("/") + "/", -1)
+    return lines.select(F.when(below == full, F.col("_metadata.file_name")).otherwise(below).alias("source_file"), "value")
