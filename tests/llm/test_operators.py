@@ -114,8 +114,8 @@ def test_repeated_strings_are_cut(docs, rows):
     assert suffix_dedup.remove_repeated_bytes(_empty(docs)).count() == 0
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_similar_documents_are_grouped(docs, rows, width, percent):
+@pytest.mark.parametrize("width, percent, sampled", [(3, 90, None), (5, 80, None), (5, 80, 16)])
+def test_similar_documents_are_grouped(docs, rows, width, percent, sampled):
     sets = {}
     for i, text in rows:
         words = (text or "").encode().translate(LOWER).split()
@@ -127,7 +127,7 @@ def test_similar_documents_are_grouped(docs, rows, width, percent):
             if both and 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    found = similar_documents.group_similar(docs, width, percent).collect()
+    found = similar_documents.group_similar(docs, width, percent, sampled).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
     assert similar_documents.group_similar(_empty(docs)).count() == 0
 

@@ -7,6 +7,10 @@ more than k/2 groups of three parts, so in at least one group two similar sets
 differ by one element at most and agree on two of the three parts. Each choice
 of two parts of a group gives a signature, and similar sets share one for certain.
 
+At lower similarities the parts get so small that many are empty, and unrelated
+sets would meet in them. Groups can then be sampled: two similar sets agree on two
+parts of about every second group, so sixteen groups find them all but surely.
+
 Documents that share signatures form candidate groups, in which every pair of
 different sets is compared exactly, in blocks of bounded size. Pairs are never
 written out: a block returns each document's number of links and the smallest
@@ -29,6 +33,9 @@ from visitlog.runtime import materialize
 #: Documents of a candidate group compared with one another in one go.
 BLOCK_DOCUMENTS = 256
 
+#: Elements that a signature must cover when groups are sampled, so that unrelated sets seldom share one.
+SAMPLED_CONTENT = 3
+
 _FEATURE_COLUMNS = 4096
 
 
@@ -50,11 +57,13 @@ def size_band(size: int, percent: int) -> int:
     return int(np.log(size) / np.log(100 / percent) + 1e-9)
 
 
-def signatures(items: np.ndarray, percent: int) -> np.ndarray:
+def signatures(items: np.ndarray, percent: int, sampled_groups: int | None = None) -> np.ndarray:
     """The PartEnum signatures of a non-empty set for a similarity of ``percent`` in a hundred.
 
     Bands in which similar sets must be equal give none; equal sets are found
-    by their fingerprints.
+    by their fingerprints. ``sampled_groups`` takes that many groups, from as many
+    partitions of the domain as it needs, and only signatures over at least
+    ``SAMPLED_CONTENT`` elements.
     """
     found = []
     own = size_band(len(items), percent)
@@ -63,13 +72,22 @@ def signatures(items: np.ndarray, percent: int) -> np.ndarray:
         most = 2 * largest * (100 - percent) // (100 + percent)  # elements in which two similar sets can differ
         if not most:
             continue
-        groups = most // 2 + 1
-        part = (items >> np.uint64(11)) % np.uint64(3 * groups)
-        sums = np.zeros(3 * groups, dtype=np.uint64)
-        np.add.at(sums, part.astype(np.int64), mix(items ^ np.uint64(band + 1)))
-        place = np.arange(3 * groups, dtype=np.uint64) | np.uint64(band << 40)
-        parts = mix(sums ^ mix(place)).reshape(groups, 3)
-        pairs = np.stack([parts[:, a] + mix(parts[:, b]) for a, b in ((0, 1), (0, 2), (1, 2))])
+        domain = 3 * (most // 2 + 1)  # parts of one partition
+        count = 3 * sampled_groups if sampled_groups else domain
+        partition = np.arange(-(-count // domain), dtype=np.uint64)[:, None]
+        hashes = mix(items ^ (partition << np.uint64(32) | np.uint64(band + 1)))
+        part = (hashes >> np.uint64(11)) % np.uint64(domain) + partition * np.uint64(domain)
+        used = part < count
+        part, hashes = part[used].astype(np.int64), hashes[used]
+        sums = np.zeros(count, dtype=np.uint64)
+        np.add.at(sums, part, hashes)
+        place = np.arange(count, dtype=np.uint64) | np.uint64(band << 40)
+        parts = mix(sums ^ mix(place)).reshape(-1, 3)
+        choices = ((0, 1), (0, 2), (1, 2))
+        pairs = np.stack([parts[:, a] + mix(parts[:, b]) for a, b in choices])
+        if sampled_groups:
+            content = np.bincount(part, minlength=count).reshape(-1, 3)
+            pairs = pairs[np.stack([content[:, a] + content[:, b] for a, b in choices]) >= SAMPLED_CONTENT]
         found.append(mix(pairs.ravel()))
     return np.concatenate(found) if found else items[:0]
 
@@ -113,7 +131,7 @@ def compare_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> tup
         root = lower
 
 
-def group_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
+def group_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90, sampled_groups: int | None = None) -> DataFrame:
     """The group of each document under links of at least ``percent`` in a hundred similarity.
 
     Reads ``doc_id`` and ``text``; other columns are left out. Returns doc_id,
@@ -122,6 +140,10 @@ def group_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     link with nothing. A null doc_id is returned as it is, without a group of others.
     Repeated rows are returned once each and belong together. An empty table gives
     an empty result.
+
+    With ``sampled_groups`` signatures come from that many PartEnum groups instead
+    of all. With 16, two sets exactly at the threshold are missed about once in a
+    million times, more similar ones less often.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     known = texts.where("id IS NOT NULL")
@@ -137,7 +159,7 @@ def group_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             ids = block.rows.column("id").to_numpy()
-            signed = [signatures(s, percent) if len(s) else s for s in shingle_sets(block, shingle_words)]
+            signed = [signatures(s, percent, sampled_groups) if len(s) else s for s in shingle_sets(block, shingle_words)]
             owner = np.repeat(ids, [len(s) for s in signed])
             signature = np.concatenate(signed).view(np.int64)
             order = np.lexsort((owner, signature))
