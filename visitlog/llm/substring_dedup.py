@@ -11,9 +11,9 @@
    cut from the text.
 
 Places that share an anchor are never paired with each other: the windows of an
-anchor are sorted, and each is compared with the first of its kind. Surroundings
-that are equal within a block of text are settled there, so of a passage that
-countless documents share, each block sends one.
+anchor are sorted, and each is compared with the first of its kind. Windows that
+are equal within a block of text are settled there, so of a passage that countless
+documents share, each block sends one.
 """
 
 from __future__ import annotations
@@ -127,20 +127,28 @@ def sorted_repeats(rows: DataFrame, find: Repeats) -> DataFrame:
     return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, RUN_SCHEMA)
 
 
-def later_runs(keys: tuple[np.ndarray, ...], ids: np.ndarray, places: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs covered by windows whose keys an earlier (id, place) has too; ``owner`` numbers their contexts."""
+def later_places(keys: tuple[np.ndarray, ...], ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Sorted positions of the entries whose keys an earlier (id, place) has too."""
     order = np.lexsort((places, ids, *keys))
     new = np.zeros(len(order), dtype=bool)
     new[:1] = True
     for key in keys:
         new[1:] |= key[order[1:]] != key[order[:-1]]
     first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    hit = np.sort(order[(ids[order] != ids[first]) | (places[order] != places[first])])
-    if not len(hit):
-        return ids[:0], places[:0], places[:0]
-    begins = np.flatnonzero(np.r_[True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)])
-    last = np.r_[begins[1:], len(hit)] - 1
-    return ids[hit[begins]], places[hit[begins]], places[hit[last]] + width
+    return np.sort(order[(ids[order] != ids[first]) | (places[order] != places[first])])
+
+
+def covered_runs(ids: np.ndarray, places: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs (id, start, end) covered by windows; those next to each other with one ``owner`` are joined."""
+    begins = np.flatnonzero(np.r_[True, (np.diff(places) != 1) | (np.diff(owner) != 0)][: len(places)])
+    last = np.r_[begins[1:], len(places)][: len(begins)] - 1
+    return ids[begins], places[begins], places[last] + width
+
+
+def later_runs(keys: tuple[np.ndarray, ...], ids: np.ndarray, places: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs covered by windows whose keys an earlier (id, place) has too; ``owner`` numbers their contexts."""
+    hit = later_places(keys, ids, places)
+    return covered_runs(ids[hit], places[hit], owner[hit], width)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
@@ -183,14 +191,22 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words:
             row, place = _list_values(block.rows.column("places"))
             seeds = np.zeros(len(words.hashes) + 1, dtype=bool)
             seeds[words.offsets[row] + place] = True
-            first, last = runs_of_anchors(places)
-            chosen = seeds[places[first]]
-            first, last = first[chosen], last[chosen]
-            owner = np.searchsorted(words.offsets, starts[first], side="right") - 1
-            ids = block.rows.column("id").to_numpy()[owner]
+            chosen = seeds[places] if len(places) else np.zeros(0, dtype=bool)
+            starts, places = starts[chosen], places[chosen]
+            owner = np.searchsorted(words.offsets, starts, side="right") - 1
+            ids, begins = block.rows.column("id").to_numpy()[owner], starts - words.offsets[owner]
             windows = window_hashes(words.hashes, min_words)[starts]
+            # Windows that stand earlier in this block are repeats already; the others go to the sort.
+            later = later_places((windows,), ids, begins)
+            known = covered_runs(ids[later], begins[later], owner[later], min_words)
+            unsettled = np.ones(len(starts), dtype=bool)
+            unsettled[later] = False
+            starts, places, ids, begins, windows = (x[unsettled] for x in (starts, places, ids, begins, windows))
+            edges = np.flatnonzero(np.r_[True, (np.diff(starts) != 1) | (np.diff(places) != 0), True]) if len(starts) else np.zeros(1, dtype=int)
+            first, last = edges[:-1], edges[1:] - 1
             contexts = [windows[a : b + 1].tobytes() for a, b in zip(first, last, strict=True)]
-            yield context_rows(grams[places[first]], ids, starts[first] - words.offsets[owner], last - first + min_words, contexts)
+            yield _batch(_CONTEXT_ROWS, grams[places[first]].view(np.int64), ids[first], begins[first], last - first + min_words, contexts)
+            yield _batch(_CONTEXT_ROWS, np.arange(len(known[0])), known[0], known[1], known[2] - known[1], [None] * len(known[0]))
 
     def repeats(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         windows = np.frombuffer(b"".join(contexts), dtype=np.int64)
