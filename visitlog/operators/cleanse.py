@@ -122,6 +122,16 @@ def cleanse_visit_log(lines: DataFrame, text_col: str = "line", keep: Sequence[s
     return staged.where(_reject_reason().isNull()).select(*keep, *_visit_columns())
 
 
+def cleansed_records(lines: DataFrame, text_col: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Cleansed visits with ``record``, a digest of all trimmed fields but the last.
+
+    No field holds a comma, so the joined fields are unambiguous.
+    """
+    staged = _pieces(lines, text_col, keep).where(_reject_reason().isNull())
+    fields = F.transform(F.slice(_PIECES, 1, LOG_WIDTH - 1), jvm_trim)
+    return staged.select(*keep, F.sha2(F.array_join(fields, ","), 256).alias("record"), *_visit_columns())
+
+
 def rejected_log_lines(
     lines: DataFrame, text_col: str = "line", keep: Sequence[str] = ("line_id", "source_file")
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from visitlog.schema import (
     CONTACT_FIRST,
     CONTACT_HEADER_MARKER,
     CONTACT_LAST,
+    CONTACT_MIDDLE,
     CONTACT_MIN_FIELDS,
     FLOTUS,
     POTUS,
@@ -130,6 +131,31 @@ def contact_visit_summary(contacts: DataFrame, visits: DataFrame, keyword: str =
     )
 
 
+def contact_initials(contact_lines: DataFrame) -> DataFrame:
+    """Per contact ``person`` the distinct ``initials`` of the middle names in the contact lists."""
+    staged = contact_lines.select(F.explode(F.array(split_fields(F.lower("line"), ","))).alias(_PIECES)).where(_contact_keep())
+    last, first, middle = (jvm_trim(field(_PIECES, i)) for i in (CONTACT_LAST, CONTACT_FIRST, CONTACT_MIDDLE))
+    named = staged.select(last.alias("last"), first.alias("first"), F.substring(middle, 1, 1).alias("initial"))
+    people = named.groupBy(person_key("last", "first").alias("person"))
+    return people.agg(F.collect_set(F.when(F.col("initial") != "", F.col("initial"))).alias("initials"))
+
+
+def contact_match_confidence(contact_lines: DataFrame, visits: DataFrame) -> DataFrame:
+    """For each contact who visited, visits whose middle name agrees, differs or says nothing.
+
+    Visits that differ probably belong to a namesake of the contact.
+    """
+    initial = F.substring("visitor_middle", 1, 1)
+    unknown = (initial == "") | (F.size("initials") == 0)
+    agrees = F.array_contains("initials", initial)
+    named = visits.select(visitor_key().alias("person"), "visitor_middle").join(contact_initials(contact_lines), "person")
+    return named.groupBy("person").agg(
+        F.count_if(~unknown & agrees).alias("agree_visits"),
+        F.count_if(~unknown & ~agrees).alias("differ_visits"),
+        F.count_if(unknown).alias("unknown_visits"),
+    )
+
+
 def contact_list_match_summary(contact_lines: DataFrame, visits: DataFrame) -> DataFrame:
     """Per contact list: usable rows, distinct people and people who visited."""
     names = contact_names(contact_lines, ("list_name",)).select(

@@ -21,13 +21,16 @@ from visitlog.operators import cleanse as C
 from visitlog.operators import graph as G
 from visitlog.operators import ordering as O
 from visitlog.operators import profile as P
+from visitlog.operators import releases as L
 from visitlog.operators import reports as R
 from visitlog.operators import sketches as K
 from visitlog.operators import stats as S
+from visitlog.operators import undescribed as U
 from visitlog.operators import visits as V
 from visitlog.operators import xref as X
 from visitlog.operators.forecast import forecast_monthly_tour_visits as _forecast
 from visitlog.operators.topics import description_topic_clusters as _topics
+from visitlog.plans import archive as A
 from visitlog.plans import incremental as I
 from visitlog.plans import jobs
 from visitlog.streaming import log_stream as ST
@@ -327,6 +330,16 @@ def description_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _topics(archive_visits(spark, data_dir))
 
 
+def estimate_undescribed_tours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the estimates and the tour share that follows from them; returns the estimates."""
+    run = start_run(export_folder(spark, "undescribed_tours"))
+    U.estimate_undescribed_tours(archive_visits(spark, data_dir)).write.parquet(os.path.join(run, "visits"))
+    estimates = spark.read.parquet(os.path.join(run, "visits"))
+    U.tour_share(estimates).write.parquet(os.path.join(run, "share"))
+    finish_run(spark, run)
+    return estimates
+
+
 # ---------------------------------------------------------- ordered output
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,6 +418,10 @@ def fuzzy_contact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.fuzzy_contact_matches(contact_lines(spark, data_dir), archive_visits(spark, data_dir))
 
 
+def contact_match_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.contact_match_confidence(contact_lines(spark, data_dir), archive_visits(spark, data_dir))
+
+
 def contact_cross_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the cross-reference job and returns the matches it found."""
     out = jobs.run_xref(spark, contact_lines(spark, data_dir), archive_visits(spark, data_dir), run_folder(spark, "xref"))
@@ -436,6 +453,14 @@ def reports_from_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ incremental
 
+def _deliveries(lines: DataFrame) -> list[DataFrame]:
+    """The log lines in deliveries of four release years each, newest first; the first comes again."""
+    release_year = F.regexp_extract("source_file", r"(\d{4})", 1)
+    years = [r[0] for r in lines.select(release_year.alias("y")).distinct().orderBy(F.desc("y")).collect()]
+    batches = [years[i : i + 4] for i in range(0, len(years), 4)]
+    return [lines.where(release_year.isin(*batch)) for batch in batches + batches[:1]]
+
+
 def incremental_cleanse_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the log in deliveries of whole release files, newest first, then
     delivers the first batch again, and returns the resulting visit table.
@@ -445,14 +470,32 @@ def incremental_cleanse_by_file(spark: SparkSession, data_dir: str) -> DataFrame
     """
     table = I.visit_table(run_folder(spark, "incremental"))
     lines = log_lines(spark, data_dir)
-    release_year = F.regexp_extract("source_file", r"(\d{4})", 1)
-    years = [r[0] for r in lines.select(release_year.alias("y")).distinct().orderBy(F.desc("y")).collect()]
-    deliveries = [years[i : i + 4] for i in range(0, len(years), 4)]
-    for batch in deliveries + deliveries[:1]:
-        I.load_release(spark, lines.where(release_year.isin(*batch)), table)
+    for delivered in _deliveries(lines):
+        I.load_release(spark, delivered, table)
     return I.read_visit_table(spark, table)
 
 
+def update_archive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds the released log files to the cleansed archive, the first delivery twice,
+    and returns the monthly report, which is brought up to date after each delivery."""
+    base = run_folder(spark, "archive")
+    A.start_archive(spark, archive_visits(spark, data_dir), base)
+    for delivered in _deliveries(log_lines(spark, data_dir)):
+        A.add_release(spark, delivered, base)
+    return A.monthly_report(spark, base)
+
+
+def deduplicate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each visit record once, and its repeats apart; returns the records."""
+    run = start_run(export_folder(spark, "visit_records"))
+    records = materialize(L.keyed_records(log_lines(spark, data_dir)))
+    L.first_lines(records).write.parquet(os.path.join(run, "visits"))
+    visits = spark.read.parquet(os.path.join(run, "visits"))
+    L.repeated_lines(records, visits).write.parquet(os.path.join(run, "repeats"))
+    finish_run(spark, run)
+    return visits.drop("record")
+
+
 # ------------------------------------------------------------- streaming
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ LENGTH_FIELDS = ["visitor_last", "visitor_first", "visitee_last", "visitee_first
 # Contact lists: first name, middle initial, last name, then optional fields.
 CONTACT_MIN_FIELDS = 4
 CONTACT_HEADER_MARKER = "first name"
-CONTACT_FIRST, CONTACT_LAST = 0, 2
+CONTACT_FIRST, CONTACT_MIDDLE, CONTACT_LAST = 0, 1, 2
 
 # Hosts of interest and the tour keyword.
 POTUS = "potus"
