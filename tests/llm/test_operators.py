@@ -26,7 +26,7 @@ from visitlog.llm import (
     suffix_dedup,
     token_counts,
 )
-from visitlog.llm.queries import read_vocabulary
+from visitlog.llm.queries import read_vocabulary, text_quality_rules
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -158,6 +158,15 @@ def test_rule_statistics_match_brute_force(spark, docs, rows):
     assert quality_rules.judge_documents(_empty(docs), trusted, buckets=512).count() == 0
 
 
+def test_every_good_document_counts_as_trusted(spark, tmp_path):
+    made = spark.range(20_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("some text number "), "id").alias("text"), F.lit(1).alias("quality"))
+    made.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    made.select("doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    # If all documents are trusted, target and corpus have the same counts, so no n-gram speaks for either.
+    scores = text_quality_rules(spark, str(tmp_path)).agg(F.count("*"), F.min("score"), F.max("score")).first()
+    assert tuple(scores) == (20_500, 0.0, 0.0)
+
+
 def test_classifier_tells_held_out_documents_apart(spark):
     pick = random.Random(5)
     texts = []

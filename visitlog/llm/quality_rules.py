@@ -89,11 +89,11 @@ def ngram_buckets(hashes: Column, buckets: int) -> Column:
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, smoothing: float) -> Column:
     """The log probability ratio, trusted over raw, of every bucket in order, as a constant array.
 
-    ``trusted`` must be small: it is broadcast. The raw counts take every
-    document; rows are summed within each task before they are shuffled, and
-    ``buckets`` bounds what is left.
+    The target counts take every trusted document, the raw counts every document.
+    Counts are summed within each task before they are shuffled, and ``buckets``
+    bounds what is left.
     """
-    chosen = F.broadcast(trusted.select(F.col("doc_id").alias("id")).distinct().withColumn("trusted", F.lit(1)))
+    chosen = trusted.select(F.col("doc_id").alias("id")).distinct().withColumn("trusted", F.lit(1))
     hashes = F.transform(words_of(F.coalesce("text", F.lit(""))), lambda w: F.xxhash64(w))
     grams = (
         docs.select(F.col("doc_id").alias("id"), "text")
@@ -122,8 +122,7 @@ def judge_documents(
 ) -> DataFrame:
     """Word statistics, base verdict, n-gram score and final verdict of each document.
 
-    ``trusted`` lists the ``doc_id`` of a bounded number of trusted documents
-    of ``docs``. Reads ``doc_id`` and ``text``; other columns are left out. A null
+    ``trusted`` lists the ``doc_id`` of the trusted documents of ``docs``. Reads ``doc_id`` and ``text``; other columns are left out. A null
     or empty text has no words, fails the base rules and scores 0. Repeated rows
     are judged alike, and an empty table gives an empty result. Without trusted
     documents every n-gram counts as rare in the target.

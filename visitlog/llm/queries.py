@@ -41,10 +41,9 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Base statistics and the n-gram verdict of every document.
 
-    At most 20,000 documents labelled as good are the trusted target.
+    All documents labelled as good are the trusted target.
     """
-    labels = read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
-    trusted = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(20_000)
+    trusted = read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
     return quality_rules.judge_documents(read_table(spark, sf_dir, "documents"), trusted)
 
 
