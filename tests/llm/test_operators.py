@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import functools
 import hashlib
 import math
 import os
@@ -181,15 +182,35 @@ def test_classifier_tells_held_out_documents_apart(spark):
     assert {r.score for r in unlabelled.select("score").distinct().collect()} == {0.5}
 
 
-def test_backoff_probabilities_add_up_to_one(spark, docs, tmp_path):
-    learned = docs.where("doc_id < 30")
-    grams = katz_model._counts(learned.select("text"), lambda block: katz_model.byte_grams(*katz_model.symbol_stream(block)))
-    folder = str(tmp_path / "model")
-    katz_model.write_model(grams.cache(), folder)
-    (model,) = katz_model.read_model(spark, folder)
-    for history in (b"\n\n\n\n\n", b"abcde", b" a b ", b"zzzzz", b"\nzz a"):
-        packed = int.from_bytes(history, "big") << 8
-        assert np.power(10, model.log_probabilities(packed + np.arange(256))).sum() == pytest.approx(1, abs=1e-4)
+@pytest.mark.parametrize("order", [2, 3])
+def test_backoff_model_matches_brute_force(docs, rows, order):
+    tokens = {i: [*(t or "").encode().translate(LOWER).split(), None] for i, t in rows}
+    grams = {i: [tuple([*[None] * order, *x][j + 1 : j + order + 1]) for j in range(len(x))] for i, x in tokens.items()}
+    counts = [collections.Counter(g[order - k :] for i in range(30) for g in grams[i]) for k in range(1, order + 1)]
+    factors = [katz_model.good_turing_discounts(collections.Counter(c.values())) for c in counts]
+    followers = collections.defaultdict(list)
+    for gram in (g for c in counts[1:] for g in c):
+        followers[gram[:-1]].append(gram)
+    total = sum(counts[0].values()) + 0.1 * (len(counts[0]) + 1)
+
+    @functools.cache
+    def weights(history):
+        seen, k = followers[history], len(history)
+        size = sum(counts[k][g] for g in seen) + 1
+        shares = {g: counts[k][g] * (factors[k][counts[k][g] - 1] if counts[k][g] <= 5 else 1) / size for g in seen}
+        return shares, (1 - sum(shares.values())) / (1 - sum(chance(g[1:]) for g in seen))
+
+    @functools.cache
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[0][gram] + 0.1) / total
+        shares, backoff = weights(gram[:-1])
+        return shares[gram] if gram in shares else backoff * chance(gram[1:])
+
+    for history in {g[:-1] for g in [*grams[3][:5], *grams[33][:5]]}:
+        assert sum(chance((*history, *word)) for word in [*counts[0], ("unseen word",)]) == pytest.approx(1)
+    found = katz_model.score_texts(docs, docs.where("doc_id < 30"), order).collect()
+    assert {r.doc_id: r.score for r in found} == pytest.approx({i: sum(math.log10(chance(g)) for g in x) for i, x in grams.items()})
 
 
 def test_word_baseline_matches_brute_force(docs, rows):

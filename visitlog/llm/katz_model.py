@@ -1,20 +1,20 @@
-"""Score texts with a Katz backoff model, next to a plain word-count baseline.
-
-A text is read as its words in lower case, one space between them and an end
-mark. The model predicts this stream byte by byte from the five bytes before,
-so it also covers words it has never seen. Seen n-grams get their Good-Turing
-discounted share; what the discounts free is spread over the bytes not seen
-after a history by the next shorter history. The backoff weights are computed
-from both sums, so the probabilities after every history add up to one.
-
-The counts of all orders follow from those of the longest n-grams. Each order's
-table of probabilities and backoff weights is written to the shared folder.
+"""Score texts with a Katz backoff model of words, next to a plain word-count baseline.
+
+A text is read as its words in lower case and an end mark. The model predicts
+each of them from the words before. Seen n-grams get their Good-Turing discounted
+share; what the discounts free is spread over the words not seen after a history
+by the next shorter history. The backoff weights are computed from both sums, so
+the probabilities after every history add up to one. All words that training lacks
+count as one.
+
+The model stays in tables in the shared folder, one of n-grams and one of histories
+for each order. Texts are scored by joins: n-grams found in a table are summed for
+each text at once, and only the others go on to the next shorter order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -22,16 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlog.llm.blocks import Block, lower_case, mix, positions_within, split_words, text_blocks
+from visitlog.llm.blocks import Block, mix, positions_within, split_words, text_blocks
 from visitlog.runtime import run_folder
 
-ORDER = 6
-END, SPACE = 0x0A, 0x20  # white space never occurs inside a word
-SYMBOLS = 256
+ORDER = 3
 LARGEST_DISCOUNTED = 5
 
-#: Rows of the model that a task holds at a time; larger models take several passes.
-PASS_ROWS = 3_000_000
 #: Words whose counts travel with the tasks; the others are looked up by a join.
 COMMON_WORDS = 200_000
 
@@ -39,59 +35,38 @@ WORD_SMOOTHING = 0.1
 _END_WORD = np.uint64(0x5851F42D4C957F2D)
 
 
-def symbol_stream(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The normalised bytes of each text with its end mark, and where each text begins."""
-    words = split_words(block, lower=True)
-    sizes = words.ends - words.starts
-    inside = np.repeat(words.starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    empty = np.flatnonzero(np.diff(words.offsets) == 0)
-    final = np.zeros(len(sizes), dtype=bool)
-    final[words.offsets[1:][np.diff(words.offsets) > 0] - 1] = True
-    # A separator follows each word; a text without words is an end mark between two words.
-    at = np.r_[np.cumsum(sizes), np.r_[0, np.cumsum(sizes)][words.offsets[empty]]]
-    mark = np.r_[np.where(final, END, SPACE), np.full(len(empty), END)].astype(np.uint8)
-    order = np.argsort(np.r_[2 * np.arange(len(sizes)) + 1, 2 * words.offsets[empty]], kind="stable")
-    stream = np.insert(lower_case(block.data)[inside], at[order], mark[order])
-    return stream, np.r_[0, np.flatnonzero(stream == END) + 1]
-
-
-def byte_grams(stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each symbol with the ``ORDER`` - 1 before it, packed into one integer; texts start after end marks."""
-    _, place = positions_within(offsets)
-    grams = stream.astype(np.int64)
-    for back in range(1, ORDER):
-        before = np.full(len(stream), END, dtype=np.int64)
-        before[back:] = np.where(place[back:] >= back, stream[:-back], END)
-        grams |= before << (8 * back)
-    return grams
-
-
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    unique, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    return unique, np.bincount(inverse, weights=np.concatenate(counts), minlength=len(unique)).astype(np.int64)
-
-
 def word_tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and its end, and where each text begins."""
     words = split_words(block, lower=True)
     return np.insert(words.hashes, words.offsets[1:], _END_WORD).view(np.int64), words.offsets + np.arange(len(words.offsets))
 
 
-def _counts(texts: DataFrame, tokens) -> DataFrame:
-    """Occurrences of each token in ``texts``, summed within tasks first."""
+def gram_columns(order: int) -> list[str]:
+    """The columns of an n-gram: w0 is the predicted word, w1 the word before it, and so on."""
+    return [f"w{back}" for back in range(order)]
+
+
+def word_grams(block: Block, order: int) -> pa.Table:
+    """How often (``times``) each n-gram occurs in each text (``text``); end marks stand before its first word."""
+    tokens, offsets = word_tokens(block)
+    text, place = positions_within(offsets)
+    columns = {"text": text, "w0": tokens}
+    for back in range(1, order):
+        columns[f"w{back}"] = np.where(place >= back, np.roll(tokens, back), _END_WORD.view(np.int64))
+    return pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")]).rename_columns([*columns, "times"])
+
+
+def count_grams(texts: DataFrame, order: int) -> DataFrame:
+    """Occurrences (``n``) of each n-gram in ``texts``, summed within tasks first."""
+    names = gram_columns(order)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [], []
         for block in text_blocks(batches):
-            found = np.unique(tokens(block), return_counts=True)
-            keys.append(found[0])
-            counts.append(found[1])
-            if len(keys) == 16:
-                keys, counts = ([x] for x in _summed(keys, counts))
-        if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in _summed(keys, counts)], names=["token", "n"])
+            found = word_grams(block, order).group_by(names, use_threads=False).aggregate([("times", "sum")])
+            yield from found.rename_columns([*names, "n"]).to_batches()
 
-    return texts.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} long" for name in [*names, "n"])
+    return texts.select("text").mapInArrow(count, schema).groupBy(names).agg(F.sum("n").alias("n"))
 
 
 def good_turing_discounts(of_count: dict[int, int], largest: int = LARGEST_DISCOUNTED) -> list[float]:
@@ -104,84 +79,57 @@ def good_turing_discounts(of_count: dict[int, int], largest: int = LARGEST_DISCO
     return [f if 0 < f <= 1 else 1.0 for f in factors]
 
 
-def write_model(counts: DataFrame, folder: str) -> None:
-    """Write one table for each order: gram, p, and the backoff weight of its history.
+def write_model(grams: DataFrame, words: DataFrame, folder: str, order: int) -> None:
+    """Write for each order from 2 the n-grams with their ``p`` and the histories with their ``backoff``.
 
-    ``counts`` has the longest grams as ``token`` with their number ``n``. One
-    count of each history is held back, so unseen bytes always have a share.
+    ``grams`` counts the longest n-grams, from which the counts of the shorter ones
+    follow; ``words`` has w0 and ``p``. One count of each history is held back, so
+    unseen words always have a share.
     """
-    spark = counts.sparkSession
-    for order in range(1, ORDER + 1):
-        grams = counts.groupBy((F.col("token").bitwiseAND((1 << 8 * order) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
-        if order == 1:
-            every = spark.range(SYMBOLS).select(F.col("id").alias("gram")).join(grams, "gram", "left").fillna(0, ["n"])
-            total = every.agg(F.sum("n")).first()[0]
-            every.select("gram", ((F.col("n") + 1) / (total + SYMBOLS)).alias("p"), F.lit(1.0).alias("backoff")).write.parquet(f"{folder}/order=1")
-            continue
-        few = grams.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").count().collect()
+    spark, shorter = grams.sparkSession, words
+    for size in range(2, order + 1):
+        names = gram_columns(size)
+        seen = grams if size == order else grams.groupBy(names).agg(F.sum("n").alias("n"))
+        few = seen.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").count().collect()
         factors = good_turing_discounts({r["n"]: r["count"] for r in few})
         discount: Column = reduce(lambda c, i: c.when(F.col("n") == i + 1, factors[i]), range(1, len(factors)), F.when(F.col("n") == 1, factors[0])).otherwise(1.0)
-        history = F.shiftright("gram", 8)
-        shorter = spark.read.parquet(f"{folder}/order={order - 1}").select(F.col("gram").alias("low"), F.col("p").alias("q"))
-        seen = grams.select("gram", "n", history.alias("history"), F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1).alias("low")).join(shorter, "low")
-        sums = seen.groupBy("history").agg(
-            F.sum("n").alias("total"), F.sum(discount * F.col("n")).alias("kept"), F.sum("q").alias("covered")
+        sums = seen.join(shorter, names[:-1]).groupBy(names[1:]).agg(
+            F.sum("n").alias("total"), F.sum(discount * F.col("n")).alias("kept"), F.sum("p").alias("covered")
         )
         left = (1 - F.col("kept") / (F.col("total") + 1)) / (1 - F.col("covered"))
-        rows = seen.join(sums, "history").select("gram", (discount * F.col("n") / (F.col("total") + 1)).alias("p"), left.alias("backoff"))
-        rows.write.parquet(f"{folder}/order={order}")
-
-
-@dataclass
-class Model:
-    """The part of a model for histories whose last byte is ``part`` modulo ``parts``."""
-
-    part: int
-    parts: int
-    grams: list[np.ndarray]
-    logs: list[np.ndarray]
-    histories: list[np.ndarray]
-    weights: list[np.ndarray]
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of each last byte's probability after the bytes before it."""
-        result, rest = np.zeros(len(grams)), np.arange(len(grams))
-        for order in range(ORDER, 0, -1):
-            key = grams[rest] & ((1 << 8 * order) - 1)
-            at = np.minimum(np.searchsorted(self.grams[order - 1], key), len(self.grams[order - 1]) - 1)
-            known = self.grams[order - 1][at] == key if len(self.grams[order - 1]) else np.zeros(len(key), dtype=bool)
-            result[rest[known]] += self.logs[order - 1][at[known]]
-            rest, key = rest[~known], key[~known] >> 8
-            if not len(rest) or order == 1:
-                break
-            histories = self.histories[order - 1]
-            if len(histories):
-                at = np.minimum(np.searchsorted(histories, key), len(histories) - 1)
-                result[rest] += np.where(histories[at] == key, self.weights[order - 1][at], 0.0)
-        return result
-
-
-def read_model(spark, folder: str, pass_rows: int = PASS_ROWS) -> Iterator[Model]:
-    """The model in parts of about ``pass_rows`` rows."""
-    tables = [spark.read.parquet(f"{folder}/order={order}") for order in range(1, ORDER + 1)]
-    parts = -(-sum(t.count() for t in tables) // pass_rows)
-    for part in range(parts):
-        grams, logs, histories, weights = [], [], [], []
-        for order, table in enumerate(tables, 1):
-            own = table if order == 1 else table.where(F.pmod(F.shiftright("gram", 8).bitwiseAND(255), F.lit(parts)) == part)
-            rows = own.select("gram", F.log10("p").alias("p"), F.log10("backoff").alias("backoff")).toArrow()
-            gram, p, backoff = (rows.column(i).to_numpy() for i in range(3))
-            order_by = np.argsort(gram)
-            gram, p, backoff = gram[order_by], p[order_by], backoff[order_by]
-            history, first = np.unique(gram >> 8, return_index=True)
-            grams.append(gram)
-            logs.append(p.astype(np.float32))
-            histories.append(history)
-            weights.append(backoff[first].astype(np.float32))
-        yield Model(part, parts, grams, logs, histories, weights)
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+        sums.select(*names[1:], "total", left.alias("backoff")).write.parquet(f"{folder}/histories-{size}")
+        totals = spark.read.parquet(f"{folder}/histories-{size}").select(*names[1:], "total")
+        seen.join(totals, names[1:]).select(*names, (discount * F.col("n") / (F.col("total") + 1)).alias("p")).write.parquet(f"{folder}/grams-{size}")
+        shorter = spark.read.parquet(f"{folder}/grams-{size}")
+
+
+def sum_logs(asked: DataFrame, words: DataFrame, unknown: float, folder: str, order: int) -> DataFrame:
+    """log10 of the probabilities of the n-grams in ``asked``, summed as ``score``; a ``row`` can have several sums.
+
+    ``asked`` has ``row``, the n-gram and its ``times``. ``words`` has w0 and ``p``,
+    and ``unknown`` is the probability of any other word.
+    """
+    spark, finished = asked.sparkSession, []
+    asked = asked.withColumn("score", F.lit(0.0))
+    for size in range(order, 1, -1):
+        names = gram_columns(size)
+        met = asked.join(spark.read.parquet(f"{folder}/grams-{size}"), names, "left")
+        gained = F.when(F.col("p").isNull(), 0.0).otherwise(F.col("times") * F.log10("p"))
+        # What is found needs no words any more, so it shrinks to one row for each text and task.
+        open_words = [F.when(F.col("p").isNull(), F.col(name)).alias(name) for name in names]
+        met.select("row", *open_words, "times", (F.col("score") + gained).alias("score")).groupBy("row", *names).agg(
+            F.sum("times").alias("times"), F.sum("score").alias("score")
+        ).write.parquet(f"{folder}/scored-{size}")
+        scored = spark.read.parquet(f"{folder}/scored-{size}")
+        finished.append(scored.where("w0 IS NULL").select("row", "score"))
+        histories = spark.read.parquet(f"{folder}/histories-{size}").select(*names[1:], "backoff")
+        weight = F.col("times") * F.log10(F.coalesce("backoff", F.lit(1.0)))
+        asked = scored.where("w0 IS NOT NULL").join(histories, names[1:], "left").select("row", *names[:-1], "times", (F.col("score") + weight).alias("score"))
+    last = F.col("score") + F.col("times") * F.log10(F.coalesce("p", F.lit(unknown)))
+    return reduce(DataFrame.unionAll, finished, asked.join(words, "w0", "left").select("row", last.alias("score")))
+
+
+def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
     """Log10 probabilities of each text under the backoff model and under word counts.
 
     Both learn from ``training``, which like ``docs`` has a ``text``. Tokens are
@@ -189,16 +137,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``text`` of ``docs`` and returns doc_id, n_tokens, n_known (tokens that occur in
     training), train_tokens, base_score and score. Null and empty texts are just the
     end. Repeated rows are each scored, a null doc_id stays null, and an empty table
-    gives an empty result. Without training texts all tokens are unknown and all
-    bytes alike.
+    gives an empty result. Without training texts all tokens are the one unknown word.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "katz-model")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     learned = training.select(F.col("text").cast("string").alias("text"))
-    _counts(learned, lambda block: byte_grams(*symbol_stream(block))).write.parquet(f"{folder}/grams")
-    _counts(learned, lambda block: word_tokens(block)[0]).write.parquet(f"{folder}/words")
-    write_model(spark.read.parquet(f"{folder}/grams"), f"{folder}/model")
+    count_grams(learned, order).write.parquet(f"{folder}/grams")
+    count_grams(learned, 1).withColumnRenamed("w0", "token").write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     floor = float(np.log10(size["n"] + WORD_SMOOTHING * (size["v"] + 1)))
@@ -206,50 +152,51 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     by_token = np.argsort(common.column("token").to_numpy())
     known, counts = (common.column(name).to_numpy()[by_token] for name in ("token", "n"))
 
-    def scored(model: Model) -> DataFrame:
-        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches):
-                rows = [block.rows.column(i) for i in ("row", "doc_id")]
-                stream, begins = symbol_stream(block)
-                grams = byte_grams(stream, begins)
-                own = ((grams >> 8) & 255) % model.parts == model.part
-                logs = np.zeros(len(grams))
-                logs[own] = model.log_probabilities(grams[own])
-                sums = np.add.reduceat(logs, begins[:-1])
-                nothing = np.zeros(len(sums))
-                if model.part:
-                    yield _scores(*rows, mix(rows[0].to_numpy().view(np.uint64)).view(np.int64), nothing, nothing, nothing, nothing, sums)
-                    continue
-                tokens, offsets = word_tokens(block)
-                at = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
-                found = known[at] == tokens if len(known) else np.zeros(len(tokens), dtype=bool)
-                base = np.zeros(len(tokens))
-                base[found] = np.log10(counts[at[found]] + WORD_SMOOTHING) - floor
-                totals = [np.add.reduceat(x, offsets[:-1]) for x in (np.ones(len(tokens)), found.astype(float), base)]
-                yield _scores(*rows, mix(rows[0].to_numpy().view(np.uint64)).view(np.int64), nothing, *totals, sums)
-                # Rarer words are looked up by a join, one row for each word of a text.
-                owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[~found]
-                rare = np.stack([owner, tokens[~found]])
-                if rare.shape[1]:
-                    (owner, word), times = np.unique(rare, axis=1, return_counts=True)
-                    picked = [r.take(pa.array(owner)) for r in rows]
-                    nothing = np.zeros(len(word))
-                    yield _scores(*picked, word, times.astype(float), nothing, nothing, nothing, nothing)
-
-        schema = "row long, doc_id long, token long, times double, n_tokens double, n_known double, base double, score double"
-        return texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(score, schema)
-
-    parts = reduce(DataFrame.unionAll, map(scored, read_model(spark, f"{folder}/model")))
-    looked_up = parts.join(words, "token", "left")
+    chances = words.select(F.col("token").alias("w0"), F.pow(F.lit(10.0), F.log10(F.col("n") + WORD_SMOOTHING) - floor).alias("p"))
+    write_model(spark.read.parquet(f"{folder}/grams"), chances, folder, order)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            found = word_grams(block, order)
+            yield from found.set_column(0, "row", block.rows.column("row").take(found["text"].combine_chunks())).to_batches()
+
+    def baseline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            rows = [block.rows.column(i) for i in ("row", "doc_id")]
+            tokens, offsets = word_tokens(block)
+            at = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
+            found = known[at] == tokens if len(known) else np.zeros(len(tokens), dtype=bool)
+            base = np.zeros(len(tokens))
+            base[found] = np.log10(counts[at[found]] + WORD_SMOOTHING) - floor
+            totals = [np.add.reduceat(x, offsets[:-1]) for x in (np.ones(len(tokens)), found.astype(float), base)]
+            yield _scores(*rows, mix(rows[0].to_numpy().view(np.uint64)).view(np.int64), np.zeros(len(block)), *totals)
+            # Rarer words are looked up by a join, one row for each word of a text.
+            owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[~found]
+            rare = np.stack([owner, tokens[~found]])
+            if rare.shape[1]:
+                (owner, word), times = np.unique(rare, axis=1, return_counts=True)
+                nothing = np.zeros(len(word))
+                yield _scores(*(r.take(pa.array(owner)) for r in rows), word, times.astype(float), nothing, nothing, nothing)
+
+    numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    asked = numbered.mapInArrow(count, ", ".join(f"{name} long" for name in ["row", *gram_columns(order), "times"]))
+    unknown = float(WORD_SMOOTHING / 10**floor)
+    logs = sum_logs(asked, chances, unknown, folder, order)
+    schema = "row long, doc_id long, token long, times double, n_tokens double, n_known double, base double"
+    looked_up = numbered.mapInArrow(baseline, schema).join(words, "token", "left")
     seen = F.coalesce("n", F.lit(0))
     rare = F.when(F.col("times") > 0, F.col("times") * (F.log10(seen + WORD_SMOOTHING) - floor)).otherwise(0.0)
     met = F.when((F.col("times") > 0) & (seen > 0), F.col("times")).otherwise(0.0)
+    parts = looked_up.select("row", "doc_id", "n_tokens", (F.col("n_known") + met).alias("n_known"), (F.col("base") + rare).alias("base"), F.lit(0.0).alias("score"))
+    nothing = F.lit(0.0)
     return (
-        looked_up.groupBy("row", "doc_id")
+        parts.unionAll(logs.select("row", F.lit(None).cast("long"), nothing, nothing, nothing, "score"))
+        .groupBy("row")
         .agg(
+            F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").cast("long").alias("n_tokens"),
-            F.sum(F.col("n_known") + met).cast("long").alias("n_known"),
-            F.sum(F.col("base") + rare).alias("base_score"),
+            F.sum("n_known").cast("long").alias("n_known"),
+            F.sum("base").alias("base_score"),
             F.sum("score").alias("score"),
         )
         .select("doc_id", "n_tokens", "n_known", F.lit(size["n"]).cast("long").alias("train_tokens"), "base_score", "score")
@@ -257,5 +204,5 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _scores(row: pa.Array, doc_id: pa.Array, token: np.ndarray, *numbers: np.ndarray) -> pa.RecordBatch:
-    names = ["row", "doc_id", "token", "times", "n_tokens", "n_known", "base", "score"]
+    names = ["row", "doc_id", "token", "times", "n_tokens", "n_known", "base"]
     return pa.RecordBatch.from_arrays([row, doc_id, pa.array(token, pa.int64()), *(pa.array(x, pa.float64()) for x in numbers)], names=names)
