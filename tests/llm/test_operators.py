@@ -228,16 +228,26 @@ def test_page_template_is_left_out(spark):
     # Made-up pages: one host marks its articles, the other has only plain elements and a constant notice.
     marked = (
         "<html><head><title>T{0}</title><script>var a='</p>';</script></head><body><nav><a>Home</a></nav><article><h1>Head {0}</h1>"
-        "<p>Some &amp; more <b>te</b>xt {0}<p>Second\n line</article><div class='user comments'>Nice {0}</div><footer>f</footer>"
+        "<p>Some &amp; more <b>te</b>xt {0}<p>Second\n line {0}</article><div class='user comments'>Nice {0}</div><footer>f</footer>"
     )
     plain = "<body><div>All rights reserved</div><p>Text {0}</p><form>Search {0}</form></body>"
     pages = [(i, f"http://a.example/{i}", marked.format(i)) for i in range(8)]
     pages += [(i, f"http://b.example/{i}", plain.format(i)) for i in range(10, 18)] + [(8, None, None), (9, "http://c.example/", "<p>Only")]
     found = page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
-    expected = {i: f"Head {i}\nSome & more text {i}\nSecond line" for i in range(8)} | {i: f"Text {i}" for i in range(10, 18)}
+    expected = {i: f"Head {i}\nSome & more text {i}\nSecond line {i}" for i in range(8)} | {i: f"Text {i}" for i in range(10, 18)}
     assert {r.page_id: r.text for r in found} == expected | {8: "", 9: "Only"}
 
 
+def test_page_template_is_left_out_of_articles(spark):
+    # Made-up pages: each article repeats two notices without a telling name; one page is empty, one odd, and one lacks the notices.
+    notices = "<p>Read us daily</p>", f"<p>{'All prices include taxes. ' * 12}</p>"
+    page = "<body><article><h1>Head {0}</h1>{1}<p>Text {0}</p>{2}</article><div>More {0}</div></body>"
+    sources = [page.format(i, *notices) for i in range(30)] + ["", "<p>Gone", page.format(32, "", "")]
+    table = spark.createDataFrame([(i, f"http://a.example/{i}", x) for i, x in enumerate(sources)], "page_id long, url string, html string")
+    expected = {i: f"Head {i}\nText {i}\nMore {i}" for i in [*range(30), 32]} | {30: "", 31: "Gone"}
+    assert {r.page_id: r.text for r in page_text.extract_pages(table).collect()} == expected
+
+
 def test_kept_text_digest_is_stable(docs):
     first, second = (
         substring_dedup.remove_repeated_passages(docs.repartition(n)).agg(F.sort_array(F.collect_list("text"))).first()[0] for n in (1, 5)

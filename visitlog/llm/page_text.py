@@ -3,11 +3,12 @@
 Pages of one host come from one template. Its tokens (elements with their path,
 and constant texts) occur together: over the host's pages they have the same
 vector of occurrence counts. Tokens that share a vector form an equivalence
-class, and a class that spans the host's pages is valid. Valid classes nest by
-their element paths into the template. What a page holds between template tokens
-are slots. Slots under navigation, adverts, forms and the like are dropped. Where
-pages mark their article, its slots are the main text; elsewhere the constant
-texts go with the template, and the remaining slots are the main text.
+class, and a class that spans nearly all of the host's filled pages is valid. Valid
+classes nest by their element paths into the template. What a page holds between
+template tokens are slots. The constant texts go with the template wherever they
+stand, also inside an article, and the slots are the main text. Element and class
+names are a further hint: slots under navigation, adverts, forms and the like are
+dropped.
 
 Occurrence vectors are never collected: a vector is represented by an
 order-independent hash that is combined within tasks before the shuffle, so a
@@ -16,6 +17,7 @@ host with a third of all pages costs one row per token and task.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterable, Iterator
@@ -103,28 +105,36 @@ def _clean(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def _text_token(path: tuple[str, ...], words: str) -> str:
+    """A text at its path; a digest stands for a long text."""
+    return "/".join(path) + "\n" + (words if len(words) <= 200 else hashlib.sha256(words.encode()).hexdigest())
+
+
+def page_blocks(source: str) -> Iterator[tuple[tuple[str, ...], list[tuple[tuple[str, ...], str]]]]:
+    """The blocks of text of a page: (open elements, pieces of text with their own open elements)."""
+    pieces: list[tuple[tuple[str, ...], str]] = []
+    path: tuple[str, ...] = ()
+    for path, text, block_ends in page_segments(source):
+        if not block_ends:
+            pieces.append((path, text))
+        elif pieces:
+            yield path, pieces
+            pieces = []
+    if pieces:
+        yield path, pieces
+
+
 def template_tokens(source: str) -> dict[str, int]:
-    """How often each possible template token occurs: element paths and whole texts at their path."""
+    """How often each possible template token occurs: element paths and whole blocks of text at their path."""
     counts: dict[str, int] = {}
-    seen: tuple[str, ...] = ()
-    for path, text, _ in page_segments(source):
-        if path != seen:
-            seen = path
-            if path:
-                key = "/".join(path)
-                counts[key] = counts.get(key, 0) + 1
-        words = _clean(text) if text and not _is_long(text) else ""
+    for path, pieces in page_blocks(source):
+        words = _clean("".join(text for _, text in pieces))
         if words:
-            key = "/".join(path) + "\n" + words
-            counts[key] = counts.get(key, 0) + 1
+            for key in ("/".join(path), _text_token(path, words)):
+                counts[key] = counts.get(key, 0) + 1
     return counts
 
 
-def _is_long(text: str) -> bool:
-    """Whether a text is too long for the constant label of a template."""
-    return len(text) > 200
-
-
 def _is_boilerplate(path: tuple[str, ...]) -> bool:
     inside_article = False
     for element in path:
@@ -139,37 +149,24 @@ def _is_boilerplate(path: tuple[str, ...]) -> bool:
 
 def main_text(source: str, template: set[str]) -> str:
     """The blocks of a page's remaining slots, one per line."""
-    blocks: list[tuple[bool, str]] = []
-    parts: list[str] = []
-    in_main = False
-    roles: dict[tuple[str, ...], tuple[bool, bool]] = {}
-
-    def end_block() -> None:
-        text = _clean("".join(parts))
-        parts.clear()
-        if text:
-            blocks.append((in_main, text))
-
-    for path, text, block_ends in page_segments(source):
-        if path not in roles:
-            roles[path] = (_is_boilerplate(path), any(e.split(" ", 1)[0] in _MAIN or "role=main" in e for e in path))
-        dropped, main = roles[path]
-        if block_ends:
-            end_block()
-        elif not dropped and (main or not template or _is_long(text) or "/".join(path) + "\n" + _clean(text) not in template):
-            in_main = main
-            parts.append(text)
-    end_block()
-    only_main = any(main for main, _ in blocks)
-    return "\n".join(text for main, text in blocks if main or not only_main)
+    blocks: list[str] = []
+    dropped: dict[tuple[str, ...], bool] = {}
+    for path, pieces in page_blocks(source):
+        for own, _ in pieces:
+            if own not in dropped:
+                dropped[own] = _is_boilerplate(own)
+        words = _clean("".join(text for own, text in pieces if not dropped[own]))
+        if words and not (template and _text_token(path, _clean("".join(text for _, text in pieces))) in template):
+            blocks.append(words)
+    return "\n".join(blocks)
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """The constant texts of each host's template: (host, texts).
 
-    A token belongs to the template if its occurrence vector over the host's
-    pages is that of an element path which every page has, on at least
-    ``min_pages`` pages.
+    A text belongs to the template if nearly all filled pages of the host have it,
+    at least ``min_pages``, and it occurs once on each or as often as some element
+    path. Nearly all are nine tenths, or all but one on small hosts.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,16 +181,22 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
 
     tokens = pages.select("host", "page", "html").mapInArrow(count, "host string, page long, token string, n long")
     vectors = tokens.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages")
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.count_if(F.col("n") == 1).alias("once")
     ).where(F.col("pages") >= min_pages)
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
+    sizes = pages.where(F.col("html").rlike(r"\S")).groupBy("host").agg(F.count("*").alias("filled"))
+    nearly_all = F.least(0.9 * F.col("filled"), F.col("filled") - 1)
     constant = F.instr("token", "\n") > 0
     classes = (
         vectors.join(sizes, "host")
-        .where("pages = all_pages")
+        .where(F.col("pages") >= nearly_all)
         .groupBy("host", "vector")
-        .agg(F.collect_list(F.when(constant, F.col("token"))).alias("texts"), F.count_if(~constant).alias("paths"))
-        .where("paths > 0 AND size(texts) > 0")
+        .agg(
+            F.collect_list(F.when(constant, F.col("token"))).alias("all_texts"),
+            F.collect_list(F.when(constant & (F.col("once") >= nearly_all), F.col("token"))).alias("single_texts"),
+            F.count_if(~constant).alias("paths"),
+        )
+        .select("host", F.when(F.col("paths") > 0, F.col("all_texts")).otherwise(F.col("single_texts")).alias("texts"))
+        .where("size(texts) > 0")
     )
     return classes.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts"))
 
