@@ -133,6 +133,13 @@ def test_similar_documents_are_grouped(docs, rows, width, percent, sampled):
     assert similar_documents.group_similar(_empty(docs)).count() == 0
 
 
+def test_only_common_signatures_make_candidates(spark, rows):
+    # Two pairs of copies, each pair in a partition of its own, have nothing in common.
+    parts = [spark.createDataFrame([(2 * i, rows[i][1]), (2 * i + 1, rows[i][1])], "id long, text string").coalesce(1) for i in (20, 21)]
+    links = similar_documents.candidate_links(parts[0].unionAll(parts[1]), 3, 90).collect()
+    assert {(r.src, r.dst) for r in links} == {(41, 40), (43, 42)}
+
+
 def test_benchmark_items_are_found(spark, docs, rows):
     items = [(1, " ".join(rows[2][1].split()[10:40])), (2, "nowhere to be found in any of these texts"), (3, None), (4, "two WORDS")]
     table = spark.createDataFrame(items, "item_id long, text string")

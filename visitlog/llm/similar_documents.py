@@ -131,6 +131,32 @@ def compare_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> tup
         root = lower
 
 
+def candidate_links(known: DataFrame, shingle_words: int, percent: int, sampled_groups: int | None = None) -> DataFrame:
+    """Links (src, dst) that connect all documents with a common signature. Reads ``id`` and ``text``."""
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            ids = block.rows.column("id").to_numpy()
+            signed = [signatures(s, percent, sampled_groups) if len(s) else s for s in shingle_sets(block, shingle_words)]
+            owner = np.repeat(ids, [len(s) for s in signed])
+            signature = np.concatenate(signed).view(np.int64)
+            order = np.lexsort((owner, signature))
+            owner, signature = owner[order], signature[order]
+            # Within a block only the first document with a signature carries it on; the others point to that one.
+            first = np.r_[True, signature[1:] != signature[:-1]] if len(owner) else np.zeros(0, dtype=bool)
+            peer = owner[np.maximum.accumulate(np.where(first, np.arange(len(owner)), 0))]
+            local = np.unique(np.stack([owner, peer])[:, owner != peer], axis=1)
+            yield _records("signature id peer", signature[first], owner[first], owner[first])
+            yield _records("signature id peer", np.arange(local.shape[1]), *local)
+
+    # A link found within a block stands as it is; its number only spreads the rows.
+    local = F.col("id") != F.col("peer")
+    by_signature = Window.partitionBy("signature", local).orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    signed = known.mapInArrow(sign, "signature long, id long, peer long")
+    met = signed.select(F.col("id").alias("src"), F.when(local, F.col("peer")).otherwise(F.min("id").over(by_signature)).alias("dst"))
+    return met.where("src <> dst").distinct()
+
+
 def group_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90, sampled_groups: int | None = None) -> DataFrame:
     """The group of each document under links of at least ``percent`` in a hundred similarity.
 
@@ -156,29 +182,10 @@ def group_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90, sa
             sizes = pa.array([len(s) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([block.rows.column("id"), sizes, *arrays], names=["id", "n_shingles", "mark", "check"])
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            ids = block.rows.column("id").to_numpy()
-            signed = [signatures(s, percent, sampled_groups) if len(s) else s for s in shingle_sets(block, shingle_words)]
-            owner = np.repeat(ids, [len(s) for s in signed])
-            signature = np.concatenate(signed).view(np.int64)
-            order = np.lexsort((owner, signature))
-            owner, signature = owner[order], signature[order]
-            # Within a block only the first document with a signature carries it on; the others point to that one.
-            first = np.r_[True, signature[1:] != signature[:-1]] if len(owner) else np.zeros(0, dtype=bool)
-            peer = owner[np.maximum.accumulate(np.where(first, np.arange(len(owner)), 0))]
-            local = np.unique(np.stack([owner, peer])[:, owner != peer], axis=1)
-            yield _records("signature id peer", signature[first], owner[first], owner[first])
-            yield _records("signature id peer", np.arange(local.shape[1]), *local)
-
     described = materialize(known.mapInArrow(describe, "id long, n_shingles long, mark long, check long"))
     same = ["n_shingles", "mark", "check"]
     classes = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"))
-    by_signature = Window.partitionBy("signature").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    signed = known.mapInArrow(sign, "signature long, id long, peer long")
-    met = signed.select("id", F.least("peer", F.min("id").over(by_signature)).alias("first"), "peer")
-    pairs = met.select("id", F.explode(F.array("first", "peer")).alias("other")).where("id <> other").distinct()
-    candidates = materialize(pairs.select(F.col("id").alias("src"), F.col("other").alias("dst")))
+    candidates = materialize(candidate_links(known, shingle_words, percent, sampled_groups))
     nodes = candidates.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = connected_components(nodes, candidates)
 
