@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlog.llm import decontamination, katz_model, packing, page_text, quality_rules, rule_classifier, similar_documents, substring_dedup, suffix_dedup, token_counts
+from visitlog.llm import decontamination, katz_model, packing, page_text, phrases, quality_rules, rule_classifier, similar_documents, substring_dedup, suffix_dedup, token_counts
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(hash_remainder("doc_id", 10) == 0, F.lit(False))
     scored = katz_model.score_texts(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def collocated_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, among those found 100 times."""
+    return phrases.mine_phrases(read_table(spark, sf_dir, "documents"), least=100, best=2_000)
