@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,15 @@ _GAPS[[0x20, 0x09]] = True
 NO_LANGUAGE = "und"
 
 
+def _packed(bitmap: np.ndarray) -> bytes:
+    return zlib.compress(bitmap.tobytes(), 1)
+
+
+@lru_cache(maxsize=4)
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+
+
 class PhraseBlock:
     """The words of a block of texts in lower case, and which of them share a piece of text."""
 
@@ -87,12 +97,12 @@ def _bits(marks: np.ndarray) -> np.ndarray:
     return ((marks >> np.uint64(20)) % np.uint64(BITMAP_BITS)).astype(np.int64)
 
 
-def _is_set(bitmap: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    bits = _bits(marks)
+def _is_set(packed: bytes, marks: np.ndarray) -> np.ndarray:
+    bits, bitmap = _bits(marks), _unpacked(packed)
     return (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(texts: DataFrame, active: np.ndarray, before: np.ndarray | None, longest: int) -> DataFrame:
+def count_phrases(texts: DataFrame, active: bytes, before: bytes | None, longest: int) -> DataFrame:
     """Occurrences within each block of the phrases that ``active`` admits and ``before`` did not.
 
     Returns lang, size, phrase and n. ``before`` is None in a shard's first scan, which
@@ -126,7 +136,7 @@ def count_phrases(texts: DataFrame, active: np.ndarray, before: np.ndarray | Non
     return texts.select("lang", "text").mapInArrow(count, "lang string, size int, phrase string, n long")
 
 
-def settle(totals: DataFrame, oldest: np.ndarray | None, least: int) -> DataFrame:
+def settle(totals: DataFrame, oldest: bytes | None, least: int) -> DataFrame:
     """``totals`` with the ``bit`` of each phrase seen ``least`` times, without those that stay too rare.
 
     ``oldest`` is the bitmap under which the shard read longest ago was scanned: all
@@ -153,14 +163,14 @@ def settle(totals: DataFrame, oldest: np.ndarray | None, least: int) -> DataFram
     return totals.select("lang", "size", "phrase", "n").mapInArrow(place, "lang string, size int, phrase string, n long, bit long")
 
 
-def read_bitmap(counts: DataFrame) -> np.ndarray:
-    """All bits of ``counts`` as one bitmap; its size is fixed, whatever the number of rows."""
+def read_bitmap(counts: DataFrame) -> bytes:
+    """All bits of ``counts`` as one packed bitmap; its size is bounded, whatever the number of rows."""
     part, place = F.shiftright("bit", 15), F.col("bit").bitwiseAND(F.lit((1 << 15) - 1))
     parts = counts.where("bit IS NOT NULL").groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
     bitmap = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
     for row in parts.toLocalIterator():
         bitmap[row["part"] << 12 : (row["part"] + 1) << 12] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bitmap
+    return _packed(bitmap)
 
 
 def frequent_phrases(texts: DataFrame, least: int, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
@@ -173,10 +183,10 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int = LONGEST, shard
     shard = F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard")
     texts.select("lang", "text", shard).write.partitionBy("shard").parquet(f"{folder}/texts")
     dealt = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    active = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
-    scanned: list[np.ndarray | None] = [None] * shards
+    active = _packed(np.zeros(BITMAP_BITS // 8, dtype=np.uint8))
+    scanned: list[bytes | None] = [None] * shards
     counts, scans = None, 0
-    while any(bitmap is None or not np.array_equal(bitmap, active) for bitmap in scanned):
+    while any(bitmap != active for bitmap in scanned):
         turn = scans % shards
         found = count_phrases(dealt.where(F.col("shard") == turn), active, scanned[turn], longest)
         scanned[turn] = active
