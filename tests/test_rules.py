@@ -15,6 +15,7 @@ from visitlog.operators import cleanse as C
 from visitlog.operators import reports as R
 from visitlog.operators import stats as S
 from visitlog.operators import xref as X
+from visitlog.operators.ordering import preview
 from visitlog.plans import jobs
 from visitlog.sources.cleansed import read_cleansed_text, read_cleansed_visits
 from visitlog.sources.sinks import cleansed_text, write_cleansed_text, write_frequency_report, write_scalar_report
@@ -159,14 +160,14 @@ def test_contacts_and_matches(spark, visits):
 
 def test_match_list_message_when_nothing_matches(spark, visits, out_dir):
     lines = spark.createDataFrame([(1, "l", "Zed,,Nobody,x")], "line_id long, list_name string, line string")
-    run = jobs.run_xref(spark, lines, visits, out_dir, message="nothing matched")
+    run = jobs.run_xref(spark, lines, visits, out_dir, message="nothing matched").folder
     assert _file_lines(os.path.join(run, "matches")) == ["nothing matched"]
 
 
 def test_match_list_sorted(spark, visits, out_dir):
     rows = [(i, "made_up.csv", line) for i, (line, _) in enumerate(H.CONTACTS)]
     lines = spark.createDataFrame(rows, "line_id long, list_name string, line string")
-    run = jobs.run_xref(spark, lines, visits, out_dir)
+    run = jobs.run_xref(spark, lines, visits, out_dir).folder
     assert _file_lines(os.path.join(run, "matches")) == H.MATCHES
 
 
@@ -200,3 +201,30 @@ def test_report_sinks_write_ordered_lines(spark, visits, out_dir):
     )
     write_scalar_report(counts, os.path.join(out_dir, "pct"))
     assert _file_lines(os.path.join(out_dir, "pct")) == H.REPORT_LINES["pct_visitors_on_tour"]
+
+
+def test_row_steps_match_hand_results(spark):
+    good = H.log_line({0: " Able ", 1: "Ann", 2: "J", 11: "3/1/10 9:00", 19: "POTUS", 26: "Tour", 27: "x"})
+    lines = [good, good + ",,", good + ",y", H.log_line({0: "NAMELAST", 1: "F", 27: "x"}), H.log_line({0: "Baker", 1: " ", 27: "x"}), ",,,", ""]
+    tokens = C.tokenize_lines(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"))
+    first = ["able", "ann", "j", *[""] * 8, "3/1/10 9:00", *[""] * 7, "potus", *[""] * 6, "tour", "x"]
+    by_id = {r.line_id: r.fields for r in tokens.collect()}
+    assert (by_id[0], by_id[1], by_id[2], by_id[5], by_id[6]) == (first, first, [*first, "y"], [], [""])
+
+    def kept(rows):
+        return sorted(r.line_id for r in rows.collect())
+
+    assert kept(C.keep_complete_records(tokens)) == [0, 1, 3, 4]
+    assert kept(C.drop_header_rows(tokens)) == [0, 1, 2, 4, 5, 6]
+    assert kept(C.require_names(tokens)) == [0, 1, 2, 3]
+    visits = C.project_visit_fields(tokens).where("line_id = 0")
+    assert tuple(visits.first()) == (0, "able", "ann", "j", "3/1/10 9:00", "potus", "", "tour")
+    assert C.normalize_visit_dates(visits).first().visit_date == "03/01/2010"
+    assert visits._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert kept(preview(tokens.orderBy(F.rand(1)), n=3)) == [0, 1, 2]
+
+
+def test_names_with_line_feeds_stay_one_match(spark, out_dir):
+    contacts = spark.createDataFrame([(1, "made up", "A\nn,,Able,x")], "line_id long, list_name string, line string")
+    visits = spark.createDataFrame([("able", "a\nn"), ("baker", "bo")], "visitor_last string, visitor_first string")
+    assert [r.person for r in jobs.run_xref(spark, contacts, visits, out_dir).matches.collect()] == ["[able, a\nn]"]

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests import handmade as H
 from visitlog.functions.dates import season
 from visitlog.operators.xref import match_contacts
-from visitlog.plans import cli, incremental
+from visitlog.plans import cli, incremental, jobs
+from visitlog.sources.tables import read_text_lines
 
 
 def _line(last: str) -> str:
@@ -17,19 +20,37 @@ def _line(last: str) -> str:
     return ",".join(fields)
 
 
-def test_files_of_one_name_in_two_folders_both_load(spark, out_dir):
-    releases = os.path.join(out_dir, "releases")
+@pytest.mark.parametrize("top", ["releases", "new releases+50%"])
+def test_release_folders_load_one_after_another(spark, out_dir, top):
+    releases = os.path.join(out_dir, top)
     table = os.path.join(out_dir, "visits")
     for year, name in (("2010", "Able"), ("2011", "Baker")):
         os.makedirs(os.path.join(releases, year))
         with open(os.path.join(releases, year, "records.csv"), "w") as f:
             f.write(_line(name) + "\n" + _line(name + "son") + "\n")
-        cli.main(["load", "--text", "--log", releases, "--out", table])
+        cli.main(["load", "--text", "--log", os.path.join(releases, year), "--out", table])
     cli.main(["load", "--text", "--log", releases, "--out", table])
     rows = incremental.read_visit_table(spark, incremental.visit_table(table)).collect()
     assert sorted(r.visitor_last for r in rows) == ["able", "ableson", "baker", "bakerson"]
-    assert sorted({r.source_file for r in rows}) == ["2010/records.csv", "2011/records.csv"]
+    assert sorted({r.source_file for r in rows}) == [f"file:{releases}/{year}/records.csv" for year in (2010, 2011)]
     assert len({r.line_id for r in rows}) == 4
+    below = read_text_lines(spark, os.path.join(releases, "2011"), root=releases)
+    assert {r.source_file for r in below.collect()} == {"2011/records.csv"}
+
+
+def test_text_reports_of_the_last_run_are_read(spark, out_dir):
+    folders = {"visits": H.CLEANSED_TEXT, "contacts": [line for line, _ in H.CONTACTS]}
+    for folder, lines in folders.items():
+        os.makedirs(os.path.join(out_dir, folder))
+        for part in range(2):
+            with open(os.path.join(out_dir, folder, f"{part}.txt"), "w") as f:
+                f.write("".join(line + "\n" for line in lines[part::2]))
+    for _ in range(2):
+        jobs.run_text_reports(spark, *(os.path.join(out_dir, f) for f in ("visits", "contacts", "reports")))
+    found = jobs.read_text_reports(spark, os.path.join(out_dir, "reports")).orderBy("report", "pos").collect()
+    folders = jobs.REPORT_FOLDERS
+    expected = {name: H.REPORT_LINES[folder] for name, folder in folders.items()} | {"matches": H.MATCHES}
+    assert [tuple(r) for r in found] == [(name, i, line) for name in sorted(expected) for i, line in enumerate(expected[name], 1)]
 
 
 def test_months_may_have_any_number_of_digits(spark):

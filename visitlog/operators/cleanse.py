@@ -31,9 +31,10 @@ def tokenize_lines(lines: DataFrame, text_col: str = "line", keep: Sequence[str]
 
     Trailing empty fields are dropped before trimming, so a last field of one
     space survives as ``''``; an empty line gives ``['']`` and a line of only
-    commas gives ``[]``.
+    commas gives ``[]``. The tokens pass through a one-row generator, so later filters
+    and projections read them instead of cutting the line again.
     """
-    return lines.select(*keep, tokenize(text_col).alias("fields"))
+    return lines.select(*keep, F.explode(F.array(tokenize(text_col))).alias("fields"))
 
 
 def keep_complete_records(tokens: DataFrame, width: int = LOG_WIDTH, fields_col: str = "fields") -> DataFrame:

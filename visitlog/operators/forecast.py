@@ -19,6 +19,10 @@ from visitlog.functions.dates import year_month
 from visitlog.operators.visits import is_tour
 
 
+#: A stretch of months with a smaller share of all tours comes from mistyped dates.
+STRAY_SHARE = 0.01
+
+
 def monthly_tour_series(visits: DataFrame) -> DataFrame:
     """``(t, year, month, n)``: tour visits per real calendar month, t = 12*year + month - 1."""
     keyed = visits.where(is_tour()).select(year_month("visit_date").alias("ym"))
@@ -30,17 +34,19 @@ def monthly_tour_series(visits: DataFrame) -> DataFrame:
 
 
 def main_span(series: DataFrame) -> DataFrame:
-    """``(t0, t1)`` of the stretch of months that holds most tours.
+    """``(t0, t1)``: the first and last month of the history, without stray dates.
 
     Mistyped dates put a few tours decades away. A gap of more than a year ends a
-    stretch, and the forecast follows the largest one. There is one row for each
-    month, so the ordering over all of them is small whatever the number of visits.
+    stretch, and stretches with under ``STRAY_SHARE`` of all tours are left out at both
+    ends. Tours that pause and go on keep their whole history. There is one row for
+    each month, so the ordering over all of them is small whatever the number of visits.
     """
     ordered = Window.orderBy("t")
     gap = F.coalesce((F.col("t") - F.lag("t").over(ordered) > 12).cast("int"), F.lit(0))
     stretches = series.select("t", "n", gap.alias("gap")).select("t", "n", F.sum("gap").over(ordered).alias("stretch"))
     sizes = stretches.groupBy("stretch").agg(F.sum("n").alias("n"), F.min("t").alias("t0"), F.max("t").alias("t1"))
-    return sizes.orderBy(F.desc("n"), F.desc("t1")).limit(1).select("t0", "t1")
+    shares = sizes.select("t0", "t1", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
+    return shares.where(F.col("share") >= STRAY_SHARE).agg(F.min("t0").alias("t0"), F.max("t1").alias("t1")).where("t0 IS NOT NULL")
 
 
 def forecast_monthly_tour_visits(visits: DataFrame, horizon: int = 12, until: str | None = None) -> DataFrame:

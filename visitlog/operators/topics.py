@@ -54,3 +54,8 @@ def description_topic_clusters(visits: DataFrame, k: int = 8) -> DataFrame:
     return assigned.join(words, "topic", "left").select(
         "description", "visits", "topic", F.coalesce("topic_words", none).alias("topic_words")
     )
+
+
+def topic_sizes(assigned: DataFrame) -> DataFrame:
+    """``(topic, visits, topic_words)`` of the topics that ``description_topic_clusters`` found."""
+    return assigned.where("topic IS NOT NULL").groupBy("topic", "topic_words").agg(F.sum("visits").alias("visits")).select("topic", "visits", "topic_words")

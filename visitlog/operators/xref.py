@@ -9,6 +9,8 @@ are filtered. Only what is left is reduced to distinct keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,36 +89,16 @@ def contacts_never_visited(contacts: DataFrame, visits: DataFrame) -> DataFrame:
     return contact_keys(contacts).join(match_contacts(contacts, visits), "person", "left_anti")
 
 
-def visitor_visit_counts(visits: DataFrame) -> DataFrame:
-    """``(person, visits)``: visits per visitor key, one row per distinct visitor."""
-    return visits.groupBy(visitor_key().alias("person")).agg(F.count(F.lit(1)).alias("visits"))
-
-
-def xref_counts(
-    contacts: DataFrame,
-    visits: DataFrame | None = None,
-    matches: DataFrame | None = None,
-    visitor_counts: DataFrame | None = None,
-) -> DataFrame:
+def xref_counts(contacts: DataFrame, visits: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """One row: contact rows, visit rows and distinct matches.
 
-    The three counts are one aggregation over a tagged union, not a product
-    of separate results. Given ``visitor_counts`` (from
-    ``visitor_visit_counts``), the visits are not read again.
+    Each is counted where it is read; only one row for each task is shuffled.
     """
-    visitor_counts = visitor_visit_counts(visits) if visitor_counts is None else visitor_counts
-    if matches is None:
-        matches = visitor_counts.select("person").join(contact_keys(contacts), "person", "left_semi")
-    tagged = (
-        contacts.select(F.lit(1).alias("c"), F.lit(0).cast("long").alias("v"), F.lit(0).alias("m"))
-        .unionByName(visitor_counts.select(F.lit(0).alias("c"), F.col("visits").cast("long").alias("v"), F.lit(0).alias("m")))
-        .unionByName(matches.select(F.lit(0).alias("c"), F.lit(0).cast("long").alias("v"), F.lit(1).alias("m")))
-    )
-    return tagged.agg(
-        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("contact_count"),
-        F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("visit_count"),
-        F.coalesce(F.sum("m"), F.lit(0)).cast("long").alias("match_count"),
-    )
+    matches = match_contacts(contacts, visits) if matches is None else matches
+    named = {"contact_count": contacts, "visit_count": visits, "match_count": matches}
+    counted = [rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, rows in named.items()]
+    totals = reduce(DataFrame.unionAll, counted)
+    return totals.agg(*(F.sum(F.when(F.col("name") == name, F.col("n"))).alias(name) for name in named))
 
 
 def contact_visit_summary(contacts: DataFrame, visits: DataFrame, keyword: str = TOUR_KEYWORD) -> DataFrame:

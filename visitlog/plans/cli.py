@@ -8,7 +8,7 @@
 
 Inputs are Parquet tables with the schemas in ``visitlog.schema``. With
 ``--text`` the log and contact inputs are folders of plain text files
-instead, one record per line. Each run writes a new ``run-...`` folder under
+instead, one record per line; ``load`` knows a file by its full path. Each run writes a new ``run-...`` folder under
 OUT and prints it; the newest complete run is the current output.
 """
 
@@ -18,36 +18,29 @@ import argparse
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from visitlog.plans import incremental, jobs
 from visitlog.session import build_session
 from visitlog.sources.cleansed import read_cleansed_visits
-from visitlog.sources.tables import read_cleansed_table, read_contact_table, read_log_table, read_text_lines
+from visitlog.sources.tables import read_cleansed_table, read_contact_files, read_contact_table, read_log_table, read_release_files
 
 
 def _log(spark: SparkSession, path: str, text: bool, first_id: int = 0) -> DataFrame:
     if not text:
         return read_log_table(spark, path)
-    lines = read_text_lines(spark, path)
-    line_id = F.monotonically_increasing_id() + first_id
-    return lines.select(line_id.alias("line_id"), "source_file", F.col("value").alias("line"))
+    return read_release_files(spark, path, first_id=first_id)
 
 
 def _visits(spark: SparkSession, path: str, text: bool) -> DataFrame:
     if not text:
         return read_cleansed_visits(read_cleansed_table(spark, path))
-    lines = read_text_lines(spark, path)
-    return read_cleansed_visits(lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")))
+    return read_cleansed_visits(read_release_files(spark, path))
 
 
 def _contacts(spark: SparkSession, path: str, text: bool) -> DataFrame:
     if not text:
         return read_contact_table(spark, path)
-    lines = read_text_lines(spark, path)
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("source_file").alias("list_name"), F.col("value").alias("line")
-    )
+    return read_contact_files(spark, path)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -66,9 +59,10 @@ def main(argv: list[str] | None = None) -> None:
         print(jobs.run_stats(spark, _visits(spark, args.cleansed, args.text), args.out).folder)
     elif args.job == "xref":
         visits = _visits(spark, args.cleansed, args.text)
-        print(jobs.run_xref(spark, _contacts(spark, args.contacts, args.text), visits, args.out))
+        print(jobs.run_xref(spark, _contacts(spark, args.contacts, args.text), visits, args.out).folder)
     elif args.job == "all":
-        print(jobs.run_all(spark, _log(spark, args.log, args.text), _contacts(spark, args.contacts, args.text), args.out))
+        out = jobs.run_all(spark, _log(spark, args.log, args.text), _contacts(spark, args.contacts, args.text), args.out)
+        print(os.path.dirname(out.cleanse.lines), out.stats.folder, out.xref.folder, sep="\n")
     else:
         table = incremental.visit_table(args.out)
         lines = _log(spark, args.log, args.text, incremental.next_line_id(spark, table))

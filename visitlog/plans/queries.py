@@ -30,6 +30,7 @@ from visitlog.operators import visits as V
 from visitlog.operators import xref as X
 from visitlog.operators.forecast import forecast_monthly_tour_visits as _forecast
 from visitlog.operators.topics import description_topic_clusters as _topics
+from visitlog.operators.topics import topic_sizes
 from visitlog.plans import archive as A
 from visitlog.plans import incremental as I
 from visitlog.plans import jobs
@@ -137,14 +138,16 @@ def tour_season_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanse_visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the cleansing job and returns the visits table it wrote."""
-    out = jobs.run_cleanse(spark, log_lines(spark, data_dir), run_folder(spark, "cleanse"))
+    out = jobs.run_cleanse(spark, log_lines(spark, data_dir), export_folder(spark, "cleanse"))
     return jobs.read_cleansed_output(spark, out)
 
 
 def write_cleansed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed visits in the ``", "``-joined text form; also writes them as text files."""
     visits = log_visits(spark, data_dir)
-    write_text(visits, os.path.join(run_folder(spark, "cleansed_text"), "visits"))
+    run = start_run(export_folder(spark, "cleansed_text"))
+    write_text(visits, os.path.join(run, "visits"))
+    finish_run(spark, run)
     return cleansed_text(visits)
 
 
@@ -327,7 +330,12 @@ def forecast_monthly_tour_visits(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def description_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _topics(archive_visits(spark, data_dir))
+    """Writes the visits and leading words of each topic; returns the topic of every description."""
+    assigned = materialize(_topics(archive_visits(spark, data_dir)))
+    run = start_run(export_folder(spark, "topics"))
+    topic_sizes(assigned).write.parquet(os.path.join(run, "topics"))
+    finish_run(spark, run)
+    return assigned
 
 
 def estimate_undescribed_tours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,16 +374,12 @@ def write_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_scalar_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three one-line reports, written by the statistics job and read back."""
-    out = jobs.run_stats(spark, archive_visits(spark, data_dir), run_folder(spark, "stats")).folder
-    frames = [
-        spark.read.text(jobs.report_path(out, folder)).select(F.lit(folder).alias("report"), F.col("value").alias("line"))
-        for folder, _ in jobs.SCALAR_FOLDERS.values()
-    ]
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
+    """The three one-line reports, from one aggregate, each also written as a text of its own."""
+    lines = materialize(jobs.scalar_lines(R.scalar_reports(archive_visits(spark, data_dir))))
+    run = start_run(export_folder(spark, "scalar_reports"))
+    jobs.write_reports(lines, run)
+    finish_run(spark, run)
+    return lines.select("report", "line")
 
 
 def write_match_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,9 +428,7 @@ def contact_match_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_cross_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the cross-reference job and returns the matches it found."""
-    out = jobs.run_xref(spark, contact_lines(spark, data_dir), archive_visits(spark, data_dir), run_folder(spark, "xref"))
-    written = spark.read.text(os.path.join(out, "matches"), lineSep="\n")
-    return written.where(F.col("value") != F.lit(jobs.NO_MATCH_MESSAGE)).select(F.col("value").alias("person"))
+    return jobs.run_xref(spark, contact_lines(spark, data_dir), archive_visits(spark, data_dir), export_folder(spark, "xref")).matches
 
 
 # ------------------------------------------------------------ whole jobs
@@ -434,21 +436,21 @@ def contact_cross_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_statistics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the statistics job and returns its ten reports as one table."""
     visits = archive_visits(spark, data_dir)
-    keyed = jobs.run_stats(spark, visits, run_folder(spark, "stats")).keyed
+    keyed = jobs.run_stats(spark, visits, export_folder(spark, "stats")).keyed
     return R.statistics_reports(visits, keyed)
 
 
 def reports_from_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse, profile, statistics and matches over the raw log, as one table."""
-    out = jobs.run_all(spark, log_lines(spark, data_dir), contact_lines(spark, data_dir), run_folder(spark, "all"))
+    out = jobs.run_all(spark, log_lines(spark, data_dir), contact_lines(spark, data_dir), export_folder(spark, "all"))
     visits = jobs.read_cleansed_output(spark, out.cleanse)
-    matches = X.match_contacts(contacts(spark, data_dir), visits).select(
+    matches = out.xref.matches.select(
         F.lit("matches").alias("report"),
         F.col("person").alias("key"),
         F.lit(None).cast("long").alias("n"),
         F.lit(None).cast("double").alias("pct"),
     )
-    return R.length_report_rows(visits).unionByName(R.statistics_reports(visits)).unionByName(matches)
+    return R.length_report_rows(visits).unionByName(R.statistics_reports(visits, out.stats.keyed)).unionByName(matches)
 
 
 # ------------------------------------------------------------ incremental

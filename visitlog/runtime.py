@@ -48,6 +48,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system, as Spark names the files below it."""
+    hadoop_path, fs = _fs(spark, path)
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
