@@ -133,6 +133,18 @@ def test_similar_documents_are_grouped(docs, rows, width, percent, sampled):
     assert similar_documents.group_similar(_empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("block_documents", [1, 4])
+def test_groups_larger_than_a_block_stay_whole(spark, monkeypatch, block_documents):
+    # Made-up chains: each text shares most words with the next one, far ends share few; plus copies and a text apart.
+    monkeypatch.setattr(similar_documents, "BLOCK_DOCUMENTS", block_documents)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[3 * i : 3 * i + 100])) for i in range(20)]
+    rows += [(100 + i, rows[0][1] + f" end{i}") for i in range(12)] + [(200, " ".join(words[300:]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.component_id for r in similar_documents.group_similar(table, 3, 90).collect()}
+    assert found == {i: 200 if i == 200 else 0 for i, _ in rows}
+
+
 def test_only_common_signatures_make_candidates(spark, rows):
     # Two pairs of copies, each pair in a partition of its own, have nothing in common.
     parts = [spark.createDataFrame([(2 * i, rows[i][1]), (2 * i + 1, rows[i][1])], "id long, text string").coalesce(1) for i in (20, 21)]

@@ -75,8 +75,7 @@ def words_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.9 or more of their three-word shingles."""
-    groups = similar_documents.group_similar(read_table(spark, sf_dir, "documents"), shingle_words=3, percent=90)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return similar_documents.group_similar(read_table(spark, sf_dir, "documents"), shingle_words=3, percent=90)
 
 
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

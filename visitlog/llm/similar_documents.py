@@ -11,10 +11,12 @@ At lower similarities the parts get so small that many are empty, and unrelated
 sets would meet in them. Groups can then be sampled: two similar sets agree on two
 parts of about every second group, so sixteen groups find them all but surely.
 
-Documents that share signatures form candidate groups, in which every pair of
-different sets is compared exactly, in blocks of bounded size. Pairs are never
-written out: a block returns each document's number of links and the smallest
-document it is connected to.
+Documents that share signatures form candidate groups, within which sets are compared
+exactly, in blocks of bounded size. First the members of each block are compared with
+one another, then one member of each cluster found with those of other blocks. In most
+groups that connects everything. Where it does not, all members outside the largest
+cluster are compared with all others. Pairs are never written out: a block returns for
+each document one that it is connected to.
 """
 
 from __future__ import annotations
@@ -96,8 +98,8 @@ def _records(names: str, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names.split())
 
 
-def compare_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each set, and the first set each is connected to by links.
+def compare_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
+    """The first set that each is connected to by links.
 
     ``sides`` is 0 or 1 for each set. If both occur, only links between the two
     sides count. Intersections are products of 0/1 matrices over some features
@@ -127,27 +129,45 @@ def compare_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> tup
         lower = np.minimum(root, np.where(linked, root[None, :], count).min(axis=1))
         lower = lower[lower]
         if (lower == root).all():
-            return linked.sum(axis=1), root
+            return root
+        root = lower
+
+
+def joined_by_signatures(owner: np.ndarray, signature: np.ndarray, count: int) -> np.ndarray:
+    """The first of ``count`` documents that each is connected to by common signatures."""
+    root = np.arange(count)
+    if not len(owner):
+        return root
+    order = np.argsort(signature, kind="stable")
+    owner, first = owner[order], np.flatnonzero(np.r_[True, np.diff(signature[order]) != 0])
+    sizes = np.diff(np.r_[first, len(owner)])
+    while True:
+        lower = root.copy()
+        np.minimum.at(lower, owner, np.repeat(np.minimum.reduceat(root[owner], first), sizes))
+        lower = lower[lower]
+        if (lower == root).all():
+            return root
         root = lower
 
 
 def candidate_links(known: DataFrame, shingle_words: int, percent: int, sampled_groups: int | None = None) -> DataFrame:
-    """Links (src, dst) that connect all documents with a common signature. Reads ``id`` and ``text``."""
+    """Links (src, dst) that connect all documents with a common signature. Reads ``id`` and ``text``.
+
+    Documents of a block that signatures connect send one link each, and their
+    signatures travel once, under the smallest id, so copies add no more than a row.
+    """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            ids = block.rows.column("id").to_numpy()
+            ids, place = np.unique(block.rows.column("id").to_numpy(), return_inverse=True)
             signed = [signatures(s, percent, sampled_groups) if len(s) else s for s in shingle_sets(block, shingle_words)]
-            owner = np.repeat(ids, [len(s) for s in signed])
+            owner = np.repeat(place, [len(s) for s in signed])
             signature = np.concatenate(signed).view(np.int64)
-            order = np.lexsort((owner, signature))
-            owner, signature = owner[order], signature[order]
-            # Within a block only the first document with a signature carries it on; the others point to that one.
-            first = np.r_[True, signature[1:] != signature[:-1]] if len(owner) else np.zeros(0, dtype=bool)
-            peer = owner[np.maximum.accumulate(np.where(first, np.arange(len(owner)), 0))]
-            local = np.unique(np.stack([owner, peer])[:, owner != peer], axis=1)
-            yield _records("signature id peer", signature[first], owner[first], owner[first])
-            yield _records("signature id peer", np.arange(local.shape[1]), *local)
+            root = joined_by_signatures(owner, signature, len(ids))
+            signature, sender = np.unique(np.stack([signature, root[owner]]), axis=1)
+            yield _records("signature id peer", signature, ids[sender], ids[sender])
+            others = np.flatnonzero(root != np.arange(len(ids)))
+            yield _records("signature id peer", others, ids[others], ids[root[others]])
 
     # A link found within a block stands as it is; its number only spreads the rows.
     local = F.col("id") != F.col("peer")
@@ -157,12 +177,76 @@ def candidate_links(known: DataFrame, shingle_words: int, percent: int, sampled_
     return met.where("src <> dst").distinct()
 
 
+def in_blocks(members: DataFrame, least: int = 2) -> DataFrame:
+    """``members`` (id, component) of components with at least ``least``, each in one of their ``blocks``."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
+    placed = members.join(sizes.select("component", blocks.alias("blocks")), "component")
+    return placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+
+def compare_cells(known: DataFrame, cells: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Connections (src, dst) within each cell (component, low, high).
+
+    ``cells`` has the ``id`` of each member and its ``side``; if a cell has two sides,
+    only links between them count.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, at = np.unique(table.column("id").to_numpy(), return_index=True)
+        table = table.take(at)
+        sets = [s for block in text_blocks(table.to_batches()) for s in shingle_sets(block, shingle_words)]
+        root = compare_sets(sets, table.column("side").to_numpy(), percent)
+        return pa.table({"src": pa.array(ids, pa.int64()), "dst": pa.array(ids[root], pa.int64())})
+
+    return known.join(cells, "id").groupBy("component", "low", "high").applyInArrow(compare, "src long, dst long")
+
+
+def _facing(placed: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Cells in which each block of ``placed`` meets every other block, or every block of ``others``."""
+    if others is None:
+        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        both = placed.withColumn("other", other)
+        low, high = F.least("block", "other"), F.greatest("block", "other")
+        return both.select("id", "component", low.alias("low"), high.alias("high"), (F.col("block") != low).cast("int").alias("side"))
+    counts = [rows.select("component", F.col("blocks").alias("other_blocks")).distinct() for rows in (others, placed)]
+    here, there = (rows.join(n, "component").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))) for rows, n in zip((placed, others), counts, strict=True))
+    sides = [here.select("id", "component", F.col("block").alias("low"), F.col("other").alias("high"), F.lit(0).alias("side"))]
+    return sides[0].unionAll(there.select("id", "component", F.col("other").alias("low"), F.col("block").alias("high"), F.lit(1).alias("side")))
+
+
+def similar_links(known: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (src, dst) that connect exactly the ``members`` (id, component) connected by similarity."""
+    placed = materialize(in_blocks(members))
+    inside = placed.select("id", "component", F.col("block").alias("low"), F.col("block").alias("high"), F.lit(0).alias("side"))
+    found = materialize(compare_cells(known, inside, shingle_words, percent))
+    several = placed.where("blocks > 1")
+    if several.isEmpty():
+        return found
+    # One member of each cluster of a block meets those of the other blocks.
+    clusters = found.withColumnRenamed("src", "id").join(several, "id")
+    speakers = in_blocks(clusters.select(F.col("dst").alias("id"), "component").distinct())
+    found = materialize(found.unionAll(compare_cells(known, _facing(speakers), shingle_words, percent)))
+    # What is still apart from the largest cluster of its component is compared with all of it.
+    joined = connected_components(found.select(F.col("src").alias("node")).distinct(), found)
+    labelled = materialize(several.select("id", "component").join(joined.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id"))
+    sizes = labelled.groupBy("component", "cluster").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("component").agg(F.max(F.struct("n", "cluster"))["cluster"].alias("largest"), F.count("*").alias("clusters"))
+    apart = materialize(labelled.join(largest.where("clusters > 1"), "component"))
+    if apart.isEmpty():
+        return found
+    rest, main = (in_blocks(apart.where(condition).select("id", "component"), least=1) for condition in ("cluster <> largest", "cluster = largest"))
+    for cells in (_facing(rest), _facing(rest, main)):
+        found = found.unionAll(compare_cells(known, cells, shingle_words, percent))
+    return found
+
+
 def group_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90, sampled_groups: int | None = None) -> DataFrame:
     """The group of each document under links of at least ``percent`` in a hundred similarity.
 
     Reads ``doc_id`` and ``text``; other columns are left out. Returns doc_id,
-    n_shingles, n_links (other different sets it links with) and component_id, the
-    smallest doc_id reachable over links. Null and empty texts have no n-grams and
+    n_shingles and component_id, the smallest doc_id reachable over links. Null and empty texts have no n-grams and
     link with nothing. A null doc_id is returned as it is, without a group of others.
     Repeated rows are returned once each and belong together. An empty table gives
     an empty result.
@@ -191,36 +275,10 @@ def group_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90, sa
 
     distinct_sets = classes.select(F.col("first").alias("node")).distinct()
     members = groups.join(distinct_sets, "node").select(F.col("node").alias("id"), "component")
-    sizes = members.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
-    placed = members.join(sizes, "component").select("id", "component", blocks.alias("blocks"))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    rows = (
-        known.join(placed, "id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "text", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")
-    )
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, at = np.unique(table.column("id").to_numpy(), return_index=True)
-        table = table.take(at)
-        sets = [s for block in text_blocks(table.to_batches()) for s in shingle_sets(block, shingle_words)]
-        sides = (table.column("block").to_numpy() != table.column("low").to_numpy()).astype(np.int8)
-        links, root = compare_sets(sets, sides, percent)
-        return pa.table({"src": pa.array(ids, pa.int64()), "dst": pa.array(ids[root], pa.int64()), "links": pa.array(links, pa.int64())})
-
-    linked = materialize(rows.groupBy("component", "low", "high").applyInArrow(compare, "src long, dst long, links long").where("links > 0"))
+    linked = materialize(similar_links(known, members, shingle_words, percent).where("src <> dst"))
     ends = linked.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    joined = connected_components(ends, linked.select("src", "dst"))
-    links = linked.groupBy("src").agg(F.sum("links").alias("n_links")).withColumnRenamed("src", "first")
-    classed = (
-        classes.join(joined.withColumnRenamed("node", "first"), "first", "left")
-        .join(links, "first", "left")
-        .select(*same, F.coalesce("component", "first").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
-    grouped = described.join(classed, same, "left").select(
-        F.col("id").alias("doc_id"), "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
-    )
+    joined = connected_components(ends, linked)
+    classed = classes.join(joined.withColumnRenamed("node", "first"), "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
+    grouped = described.join(classed, same, "left").select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
     unnamed = texts.where("id IS NULL").mapInArrow(describe, "id long, n_shingles long, mark long, check long")
-    return grouped.unionAll(unnamed.select("id", "n_shingles", F.lit(0).cast("long"), "id"))
+    return grouped.unionAll(unnamed.select("id", "n_shingles", "id"))
