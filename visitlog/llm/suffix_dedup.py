@@ -93,6 +93,13 @@ def repeated_runs(ids: np.ndarray, begins: np.ndarray, contexts: list[bytes], wi
     data = np.frombuffer(b"".join(contexts) + bytes(PERIOD), dtype=np.uint8)
     offsets = np.r_[0, np.cumsum([len(c) for c in contexts])]
     starts = inside_windows(offsets, width)
+    # A string whose hash occurs once has no equal; only the others are sorted.
+    hashes = window_hashes(byte_codes(data), width)[starts]
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    starts = np.sort(starts[order[np.r_[False, same] | np.r_[same, False]]]) if len(starts) else starts
+    if not len(starts):
+        return starts, starts, starts
     owner = np.searchsorted(offsets, starts, side="right") - 1
     label = equal_strings(data, starts, width)
     return later_runs((label,), ids[owner], begins[owner] + starts - offsets[owner], owner, width)
