@@ -89,7 +89,8 @@ def ngram_buckets(hashes: Column, buckets: int) -> Column:
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, smoothing: float) -> Column:
     """The log probability ratio, trusted over raw, of every bucket in order, as a constant array.
 
-    The target counts take every trusted document, the raw counts every document.
+    The target counts take every trusted document, the raw counts every document. The
+    two tables grow together, so they are always joined by sorting, never by broadcast.
     Counts are summed within each task before they are shuffled, and ``buckets``
     bounds what is left.
     """
@@ -97,7 +98,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, smoothing:
     hashes = F.transform(words_of(F.coalesce("text", F.lit(""))), lambda w: F.xxhash64(w))
     grams = (
         docs.select(F.col("doc_id").alias("id"), "text")
-        .join(chosen, "id", "left")
+        .join(chosen.hint("merge"), "id", "left")
         .select("trusted", F.explode(let(hashes, lambda h: ngram_buckets(h, buckets))).alias("bucket"))
     )
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
