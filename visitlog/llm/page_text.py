@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlog.runtime import run_folder
+from visitlog.runtime import materialize, run_folder
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -37,7 +37,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: Elements inside a block of text; all others begin and end a block.
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-    "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "svg", "time", "tt", "u", "var", "wbr",
 }
 _BOILERPLATE = {"nav", "aside", "form", "head", "button", "select", "dialog", "menu", *_RAW}
 _BOILERPLATE_NAMES = {
@@ -45,6 +45,11 @@ _BOILERPLATE_NAMES = {
     "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
     "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget",
 }
+#: Words that say only where or in what form something stands, as in "site-footer" or "related-posts".
+_PLACE_NAMES = {
+    "area", "bar", "block", "bottom", "box", "container", "global", "inner", "items", "left", "links", "list", "main", "outer",
+    "page", "panel", "posts", "primary", "right", "secondary", "section", "site", "top", "wrap", "wrapper",
+}
 _MAIN = {"article", "main"}
 #: Start tags that end an open element of the same group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -89,7 +94,7 @@ def page_segments(source: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
             yield tuple(stack), " ", False
         if tag[1]:
             close({name}, set())
-        elif name in _RAW:
+        elif name in _RAW and not (name == "svg" and tag[3].endswith("/")):
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
         elif name not in _VOID and not tag[3].endswith("/"):
@@ -135,13 +140,23 @@ def template_tokens(source: str) -> dict[str, int]:
     return counts
 
 
+def _tells_boilerplate(marks: str, inside_article: bool) -> bool:
+    """Whether a class, id or role names a page part: all of it, but for words of place."""
+    for mark in marks.lower().split():
+        words = set(re.split("[_-]+", mark)) - {""}
+        parts = words & _BOILERPLATE_NAMES
+        if parts and words <= parts | _PLACE_NAMES and not (inside_article and parts <= {"header", "footer"}):
+            return True
+    return False
+
+
 def _is_boilerplate(path: tuple[str, ...]) -> bool:
     inside_article = False
     for element in path:
         name, _, marks = element.partition(" ")
         if name in _BOILERPLATE or (name in {"header", "footer"} and not inside_article):
             return True
-        if marks and name not in {"html", "body"} and not _BOILERPLATE_NAMES.isdisjoint(re.split(r"[\s_-]+", marks.lower())):
+        if marks and name not in {"html", "body"} and _tells_boilerplate(marks, inside_article):
             return True
         inside_article |= name in _MAIN
     return False
@@ -166,28 +181,34 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
 
     A text belongs to the template if nearly all filled pages of the host have it,
     at least ``min_pages``, and it occurs once on each or as often as some element
-    path. Nearly all are nine tenths, or all but one on small hosts.
+    path. Nearly all are nine tenths, or all but one on small hosts. Pages with the
+    same texts count as one, so an article that many of them hold is no template.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, numbers = batch.column("host").to_pylist(), batch.column("page").to_pylist()
-            found = [template_tokens(source) for source in batch.column("html").to_pylist()]
-            rows = [(h, p, t, n) for h, p, tokens in zip(hosts, numbers, found, strict=True) for t, n in tokens.items()]
+            rows = []
+            for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                tokens = template_tokens(source)
+                texts = "\0".join(sorted(tokens)).encode()
+                page = int.from_bytes(hashlib.blake2b(texts, digest_size=8).digest(), "little", signed=True)
+                # The empty token stands for the page itself.
+                rows += [(host, page, token, n) for token, n in ({"": 1} | tokens if tokens else tokens).items()]
             columns = zip(*rows, strict=True) if rows else ((), (), (), ())
             types = (pa.string(), pa.int64(), pa.string(), pa.int64())
             arrays = [pa.array(c, type=t) for c, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=["host", "page", "token", "n"])
 
-    tokens = pages.select("host", "page", "html").mapInArrow(count, "host string, page long, token string, n long")
+    tokens = pages.select("host", "html").mapInArrow(count, "host string, page long, token string, n long").distinct()
     vectors = tokens.groupBy("host", "token").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.count_if(F.col("n") == 1).alias("once")
-    ).where(F.col("pages") >= min_pages)
-    sizes = pages.where(F.col("html").rlike(r"\S")).groupBy("host").agg(F.count("*").alias("filled"))
+    )
+    vectors = materialize(vectors.where(F.col("pages") >= min_pages))
+    sizes = vectors.where("token = ''").select("host", F.col("pages").alias("filled"))
     nearly_all = F.least(0.9 * F.col("filled"), F.col("filled") - 1)
     constant = F.instr("token", "\n") > 0
     classes = (
-        vectors.join(sizes, "host")
+        vectors.where("token <> ''").join(sizes, "host")
         .where(F.col("pages") >= nearly_all)
         .groupBy("host", "vector")
         .agg(
@@ -212,7 +233,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://([^/:?#]+)", 1))
     rows = pages.select(
-        "page_id", "url", host.alias("host"), F.xxhash64("page_id").alias("page"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
+        "page_id", "url", host.alias("host"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
     )
     folder = run_folder(pages.sparkSession, "page-templates")
     deduce_templates(rows).write.parquet(folder)
