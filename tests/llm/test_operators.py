@@ -267,6 +267,32 @@ def test_page_template_is_left_out_of_articles(spark):
     assert {r.page_id: r.text for r in page_text.extract_pages(table).collect()} == expected
 
 
+def test_articles_are_not_taken_for_page_parts(spark):
+    # Made-up pages: one article on six pages of a host, and names that only look like page parts.
+    shared = "<body><article><h1>Same</h1><p>Everywhere</p></article></body>"
+    named = (
+        "<body><article><header class='entry-header'><h1>Title</h1></header><section class='market-share'>Shares</section>"
+        "<p id='related-work'>Work <svg/>here</p><div class='related-posts'>More</div></article><div id='site-footer'>End</div></body>"
+    )
+    pages = [(i, f"http://a.example/{i}", shared) for i in range(6)] + [(9, "http://b.example/", named)] + [(10, "http://c.example/", shared)] * 6
+    found = page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == 13
+    assert {r.text for r in found if r.page_id != 9} == {"Same\nEverywhere"}
+    assert next(r.text for r in found if r.page_id == 9) == "Title\nShares\nWork here"
+    assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_documents_that_fit_are_packed_whole():
+    pick = random.Random(8)
+    sizes = [pick.randint(1, 900) for _ in range(3_000)] + [5_000] * 200
+    pick.shuffle(sizes)
+    bins = packing.HarmonicBins(1024, 0)
+    rows = [row for i, size in enumerate(sizes) for row in bins.add(i, bytes(4 * size))] + list(bins.finish())
+    pieces = collections.Counter(row[0] for row in rows)
+    assert sum(row[2] for row in rows) == sum(sizes)
+    assert sum(pieces[i] == 1 for i, size in enumerate(sizes) if size <= 1024) > 0.9 * 3_000
+
+
 def test_kept_text_digest_is_stable(docs):
     first, second = (
         substring_dedup.remove_repeated_passages(docs.repartition(n)).agg(F.sort_array(F.collect_list("text"))).first()[0] for n in (1, 5)

@@ -1,12 +1,16 @@
 """Harmonic packing of tokenized documents into fixed-length training sequences.
 
-Harmonic packing sorts items into classes by the reciprocal of the capacity:
-class j holds items of at most 1/j of a sequence, and each of its bins takes
-exactly j of them. Documents may be cut, so each is cut into pieces of exactly
-1/1, 1/2, 1/4, ... of a sequence, the largest first, and every closed bin is full.
-A bin needs only its own class's count, so workers fill their bins without
-talking to each other; what is left in a worker's open bins at the end goes
-into shorter sequences whose lengths are powers of two, which need no padding.
+Harmonic packing sorts items into classes by the reciprocal of the capacity: class j
+holds items of more than 1/(j+1) and at most 1/j of a sequence, and each of its bins
+takes exactly j of them. A bin needs only its own class's count, so workers fill
+their bins without talking to each other.
+
+Documents up to the capacity stay whole where they can. The room that a bin's
+documents leave is filled with the next piece of a document that has to be cut anyway
+because it is longer than a sequence; only when many bins wait for one is another
+document cut. So every sequence is full. What is left at a worker's end is joined and
+cut into full sequences and into shorter ones whose lengths are powers of two, which
+need no padding.
 """
 
 from __future__ import annotations
@@ -90,41 +94,78 @@ def encode_texts(vocabulary: str, texts: Iterable[str]) -> Iterator[bytes]:
             known.clear()
 
 
+#: Part of a document: doc_id, start, length, ids, and the document's number of ids.
+Piece = tuple[int | None, int, int, bytes, int]
+
+#: Bins that may wait for a long document to fill their room before another one is cut.
+WAITING_BINS = 64
+
+
+def _cut(piece: Piece, size: int) -> tuple[Piece, Piece]:
+    doc_id, start, length, ids, total = piece
+    at = size * ID_BYTES
+    return (doc_id, start, size, ids[:at], total), (doc_id, start + size, length - size, ids[at:], total)
+
+
 class HarmonicBins:
-    """One worker's open bins: for each class, the pieces waiting for their bin to fill."""
+    """One worker's open bins: for each class the documents met so far, and bins with room to fill."""
 
     def __init__(self, capacity: int, first_sequence: int) -> None:
         if capacity < 1 or capacity & (capacity - 1):
             raise ValueError("the sequence length must be a power of two")
         self.capacity, self.next_sequence = capacity, first_sequence
-        self.open: dict[int, list[tuple]] = {}
-
-    def _close(self, size: int, group: list[tuple]) -> Iterator[tuple]:
-        for place, piece in enumerate(group):
-            yield (*piece, self.next_sequence, place * size)
+        self.open: dict[int, list[Piece]] = {}
+        self.with_room: list[tuple[list[Piece], int]] = []
+
+    def _close(self, pieces: list[Piece]) -> Iterator[tuple]:
+        offset = 0
+        for piece in pieces:
+            yield (*piece, self.next_sequence, offset)
+            offset += piece[2]
         self.next_sequence += 1
 
     def add(self, doc_id: int | None, ids: bytes) -> Iterator[tuple]:
-        """Cut a document and give back the rows of every bin that is now full."""
-        total, start, size = len(ids) // ID_BYTES, 0, self.capacity
-        while start < total:
-            while size > total - start:
-                size //= 2
-            piece = (doc_id, start, size, ids[start * ID_BYTES : (start + size) * ID_BYTES], total)
-            waiting = self.open.setdefault(size, [])
-            waiting.append(piece)
-            if len(waiting) * size == self.capacity:
-                yield from self._close(size, self.open.pop(size))
-            start += size
+        """Place a document and give back the rows of every bin that is now full."""
+        total = len(ids) // ID_BYTES
+        rest: Piece = (doc_id, 0, total, ids, total)
+        while self.with_room and rest[2] and (total > self.capacity or len(self.with_room) > WAITING_BINS):
+            pieces, room = self.with_room.pop()
+            part, rest = _cut(rest, min(room, rest[2]))
+            pieces.append(part)
+            if part[2] == room:
+                yield from self._close(pieces)
+            else:
+                self.with_room.append((pieces, room - part[2]))
+        while rest[2] >= self.capacity:
+            part, rest = _cut(rest, self.capacity)
+            yield from self._close([part])
+        if rest[2]:
+            count = self.capacity // rest[2]
+            pieces = self.open.setdefault(count, [])
+            pieces.append(rest)
+            if len(pieces) == count:
+                room = self.capacity - sum(piece[2] for piece in self.open.pop(count))
+                if room:
+                    self.with_room.append((pieces, room))
+                else:
+                    yield from self._close(pieces)
 
     def finish(self) -> Iterator[tuple]:
-        """The rows left in open bins, as sequences of power-of-two length."""
-        for size, waiting in self.open.items():
-            while waiting:
-                count = 1 << (len(waiting).bit_length() - 1)
-                yield from self._close(size, waiting[:count])
-                waiting = waiting[count:]
-        self.open = {}
+        """The rows of all open bins, as full sequences and then as shorter ones of power-of-two length."""
+        left = [piece for pieces, _ in self.with_room for piece in pieces] + [piece for pieces in self.open.values() for piece in pieces]
+        self.open, self.with_room = {}, []
+        total, at = sum(piece[2] for piece in left), 0
+        while total:
+            size = min(self.capacity, 1 << (total.bit_length() - 1))
+            pieces, room = [], size
+            while room:
+                part, rest = _cut(left[at], min(room, left[at][2]))
+                pieces.append(part)
+                room -= part[2]
+                left[at] = rest
+                at += not rest[2]
+            yield from self._close(pieces)
+            total -= size
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
