@@ -225,19 +225,22 @@ def similar_links(known: DataFrame, members: DataFrame, shingle_words: int, perc
     if several.isEmpty():
         return found
     # One member of each cluster of a block meets those of the other blocks.
-    clusters = found.withColumnRenamed("src", "id").join(several, "id")
+    clusters = materialize(found.withColumnRenamed("src", "id").join(several, "id").select("id", "component", "dst"))
     speakers = in_blocks(clusters.select(F.col("dst").alias("id"), "component").distinct())
     found = materialize(found.unionAll(compare_cells(known, _facing(speakers), shingle_words, percent)))
-    # What is still apart from the largest cluster of its component is compared with all of it.
+    # Members apart from the largest cluster of their component meet all others, but for pairs that met before.
     joined = connected_components(found.select(F.col("src").alias("node")).distinct(), found)
-    labelled = materialize(several.select("id", "component").join(joined.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id"))
+    labelled = materialize(clusters.select("id", "component", (F.col("id") != F.col("dst")).alias("quiet")).join(joined.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id"))
     sizes = labelled.groupBy("component", "cluster").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("component").agg(F.max(F.struct("n", "cluster"))["cluster"].alias("largest"), F.count("*").alias("clusters"))
     apart = materialize(labelled.join(largest.where("clusters > 1"), "component"))
     if apart.isEmpty():
         return found
-    rest, main = (in_blocks(apart.where(condition).select("id", "component"), least=1) for condition in ("cluster <> largest", "cluster = largest"))
-    for cells in (_facing(rest), _facing(rest, main)):
+    new, others, spoken, missed = (
+        in_blocks(apart.where(condition).select("id", "component"), least=1)
+        for condition in ("cluster <> largest AND quiet", "cluster = largest OR NOT quiet", "cluster <> largest AND NOT quiet", "cluster = largest AND quiet")
+    )
+    for cells in (_facing(new), _facing(new, others), _facing(spoken, missed)):
         found = found.unionAll(compare_cells(known, cells, shingle_words, percent))
     return found
 
