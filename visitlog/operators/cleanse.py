@@ -14,7 +14,7 @@ generator, which the optimizer does not look through.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,14 +123,18 @@ def cleanse_visit_log(lines: DataFrame, text_col: str = "line", keep: Sequence[s
     return staged.where(_reject_reason().isNull()).select(*keep, *_visit_columns())
 
 
-def cleansed_records(lines: DataFrame, text_col: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
+def cleansed_records(
+    lines: DataFrame, text_col: str = "line", keep: Sequence[str] = ("line_id",), more: Mapping[str, int] | None = None
+) -> DataFrame:
     """Cleansed visits with ``record``, a digest of all trimmed fields but the last.
 
-    No field holds a comma, so the joined fields are unambiguous.
+    No field holds a comma, so the joined fields are unambiguous. ``more`` names
+    further fields to keep, with their positions.
     """
     staged = _pieces(lines, text_col, keep).where(_reject_reason().isNull())
     fields = F.transform(F.slice(_PIECES, 1, LOG_WIDTH - 1), jvm_trim)
-    return staged.select(*keep, F.sha2(F.array_join(fields, ","), 256).alias("record"), *_visit_columns())
+    extra = [_piece(position).alias(name) for name, position in (more or {}).items()]
+    return staged.select(*keep, F.sha2(F.array_join(fields, ","), 256).alias("record"), *_visit_columns(), *extra)
 
 
 def rejected_log_lines(

@@ -21,6 +21,7 @@ from visitlog.operators import cleanse as C
 from visitlog.operators import graph as G
 from visitlog.operators import ordering as O
 from visitlog.operators import profile as P
+from visitlog.operators import recovery as W
 from visitlog.operators import releases as L
 from visitlog.operators import reports as R
 from visitlog.operators import sketches as K
@@ -36,7 +37,7 @@ from visitlog.plans import incremental as I
 from visitlog.plans import jobs
 from visitlog.streaming import log_stream as ST
 from visitlog.runtime import export_folder, finish_run, materialize, run_folder, start_run
-from visitlog.schema import CLEANSED_TABLE, CONTACT_TABLE, LOG_TABLE
+from visitlog.schema import CLEANSED_TABLE, CONTACT_TABLE, LOG_TABLE, VISIT_COLUMNS
 from visitlog.sources.cleansed import read_cleansed_visits as _parse_cleansed
 from visitlog.sources.sinks import cleansed_text, match_list_lines, report_line
 from visitlog.sources.sinks import write_cleansed_text as write_text
@@ -115,6 +116,15 @@ def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.rejected_log_lines(log_lines(spark, data_dir))
 
 
+def recover_rejected_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the visits won back from rejected lines, and the lines that stay rejected; returns the visits."""
+    reread = W.reread_rejected(rejected_log_lines(spark, data_dir))
+    run = start_run(export_folder(spark, "recovered_visits"))
+    reread.write.partitionBy("recovered").parquet(run)
+    finish_run(spark, run)
+    return spark.read.parquet(run).where("recovered = 'true'").select("line_id", *VISIT_COLUMNS)
+
+
 def raw_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.raw_width_profile(log_lines(spark, data_dir))
 
