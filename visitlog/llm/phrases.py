@@ -119,17 +119,19 @@ def count_phrases(texts: DataFrame, active: bytes, before: bytes | None, longest
                 yield _counted(words.languages, np.zeros(len(times)), pa.array([""] * len(times)), times)
                 _, at, times = np.unique(marks, return_index=True, return_counts=True)
                 yield words.rows(at, 1, times)
+            counted = np.full(len(first), before is not None)
             for size in range(2, longest + 1):
-                shorter, first = first, words.starts(size)
-                wanted = np.ones(len(first), dtype=bool)
-                for bitmap, admits in ((active, True), (before, False)):
-                    if bitmap is not None:
-                        seen = np.zeros(len(words.hashes) + 1, dtype=bool)
-                        seen[shorter] = _is_set(bitmap, marks)
-                        wanted &= (seen[first] & seen[first + 1]) == admits
+                # Only phrases that are admitted themselves can admit longer ones, so ever fewer are looked at.
+                seen, seen_before = np.zeros((2, len(words.hashes) + 1), dtype=bool)
+                seen[first] = _is_set(active, marks)
+                if before is not None:
+                    seen_before[first] = counted & _is_set(before, marks)
+                first = words.starts(size)
+                first = first[seen[first] & seen[first + 1]]
+                counted = seen_before[first] & seen_before[first + 1]
                 marks = words.marks(first, size)
-                chosen = first[wanted]
-                _, at, times = np.unique(marks[wanted], return_index=True, return_counts=True)
+                chosen = first[~counted]
+                _, at, times = np.unique(marks[~counted], return_index=True, return_counts=True)
                 if len(at):
                     yield words.rows(chosen[at], size, times)
 
@@ -148,14 +150,16 @@ def settle(totals: DataFrame, oldest: bytes | None, least: int) -> DataFrame:
             words = PhraseBlock(block)
             sizes, n = (block.rows.column(name).to_numpy() for name in ("size", "n"))
             first = np.r_[0, np.cumsum(sizes)[:-1]]
-            kept, named, longer = n >= least, sizes > 0, sizes > 1
+            kept, named = n >= least, sizes > 0
             bits = np.full(len(sizes), -1)
             bits[named] = _bits(words.marks(first[named], sizes[named]))
             if oldest is None:
                 kept[:] = True
             else:
-                parts = [_is_set(oldest, words.marks(first[longer] + i, sizes[longer] - 1)) for i in (0, 1)]
-                kept[longer] |= ~(parts[0] & parts[1])
+                for size in range(1, sizes.max(initial=0)):
+                    for skipped in range(sizes.max() - size + 1):
+                        held = np.flatnonzero((sizes > size) & (sizes >= skipped + size))
+                        kept[held] |= ~_is_set(oldest, words.marks(first[held] + skipped, size))
             kept |= ~named
             bit = pa.array(bits, pa.int64(), mask=(n < least) | ~named)
             yield pa.RecordBatch.from_arrays([*block.rows.columns, bit], names=["lang", "size", "phrase", "n", "bit"]).filter(pa.array(kept))
