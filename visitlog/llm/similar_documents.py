@@ -11,12 +11,9 @@ At lower similarities the parts get so small that many are empty, and unrelated
 sets would meet in them. Groups can then be sampled: two similar sets agree on two
 parts of about every second group, so sixteen groups find them all but surely.
 
-Documents that share signatures form candidate groups, within which sets are compared
-exactly, in blocks of bounded size. First the members of each block are compared with
-one another, then one member of each cluster found with those of other blocks. In most
-groups that connects everything. Where it does not, all members outside the largest
-cluster are compared with all others. Pairs are never written out: a block returns for
-each document one that it is connected to.
+Documents that share signatures form candidate groups, in which every pair of different
+sets is compared exactly, in blocks of bounded size. Pairs are never written out: a
+block returns for each document the smallest one that it is connected to.
 """
 
 from __future__ import annotations
@@ -177,9 +174,9 @@ def candidate_links(known: DataFrame, shingle_words: int, percent: int, sampled_
     return met.where("src <> dst").distinct()
 
 
-def in_blocks(members: DataFrame, least: int = 2) -> DataFrame:
-    """``members`` (id, component) of components with at least ``least``, each in one of their ``blocks``."""
-    sizes = members.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` (id, component) of components with several, each in one of their ``blocks``."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
     placed = members.join(sizes.select("component", blocks.alias("blocks")), "component")
     return placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -203,46 +200,12 @@ def compare_cells(known: DataFrame, cells: DataFrame, shingle_words: int, percen
     return known.join(cells, "id").groupBy("component", "low", "high").applyInArrow(compare, "src long, dst long")
 
 
-def _facing(placed: DataFrame, others: DataFrame | None = None) -> DataFrame:
-    """Cells in which each block of ``placed`` meets every other block, or every block of ``others``."""
-    if others is None:
-        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        both = placed.withColumn("other", other)
-        low, high = F.least("block", "other"), F.greatest("block", "other")
-        return both.select("id", "component", low.alias("low"), high.alias("high"), (F.col("block") != low).cast("int").alias("side"))
-    counts = [rows.select("component", F.col("blocks").alias("other_blocks")).distinct() for rows in (others, placed)]
-    here, there = (rows.join(n, "component").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))) for rows, n in zip((placed, others), counts, strict=True))
-    sides = [here.select("id", "component", F.col("block").alias("low"), F.col("other").alias("high"), F.lit(0).alias("side"))]
-    return sides[0].unionAll(there.select("id", "component", F.col("other").alias("low"), F.col("block").alias("high"), F.lit(1).alias("side")))
-
-
 def similar_links(known: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (src, dst) that connect exactly the ``members`` (id, component) connected by similarity."""
-    placed = materialize(in_blocks(members))
-    inside = placed.select("id", "component", F.col("block").alias("low"), F.col("block").alias("high"), F.lit(0).alias("side"))
-    found = materialize(compare_cells(known, inside, shingle_words, percent))
-    several = placed.where("blocks > 1")
-    if several.isEmpty():
-        return found
-    # One member of each cluster of a block meets those of the other blocks.
-    clusters = materialize(found.withColumnRenamed("src", "id").join(several, "id").select("id", "component", "dst"))
-    speakers = in_blocks(clusters.select(F.col("dst").alias("id"), "component").distinct())
-    found = materialize(found.unionAll(compare_cells(known, _facing(speakers), shingle_words, percent)))
-    # Members apart from the largest cluster of their component meet all others, but for pairs that met before.
-    joined = connected_components(found.select(F.col("src").alias("node")).distinct(), found)
-    labelled = materialize(clusters.select("id", "component", (F.col("id") != F.col("dst")).alias("quiet")).join(joined.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id"))
-    sizes = labelled.groupBy("component", "cluster").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("component").agg(F.max(F.struct("n", "cluster"))["cluster"].alias("largest"), F.count("*").alias("clusters"))
-    apart = materialize(labelled.join(largest.where("clusters > 1"), "component"))
-    if apart.isEmpty():
-        return found
-    new, others, spoken, missed = (
-        in_blocks(apart.where(condition).select("id", "component"), least=1)
-        for condition in ("cluster <> largest AND quiet", "cluster = largest OR NOT quiet", "cluster <> largest AND NOT quiet", "cluster = largest AND quiet")
-    )
-    for cells in (_facing(new), _facing(new, others), _facing(spoken, missed)):
-        found = found.unionAll(compare_cells(known, cells, shingle_words, percent))
-    return found
+    placed = in_blocks(members).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    cells = placed.select("id", "component", low.alias("low"), high.alias("high"), (F.col("block") != low).cast("int").alias("side"))
+    return compare_cells(known, cells, shingle_words, percent)
 
 
 def group_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90, sampled_groups: int | None = None) -> DataFrame:
