@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from visitlog import runtime
 from visitlog.llm import (
     decontamination,
     katz_model,
@@ -243,6 +244,24 @@ def test_word_baseline_matches_brute_force(docs, rows):
         assert r.score < 0
 
 
+def test_backoff_model_takes_a_condition_and_any_number_of_turns(spark, docs, monkeypatch):
+    expected = katz_model.score_texts(docs, docs.where("doc_id < 30")).collect()
+    monkeypatch.setattr(katz_model, "RANGE_TOKENS", 100)
+    found = {r.doc_id: r for r in katz_model.score_texts(docs, F.col("doc_id") < 30).collect()}
+    assert {r.doc_id: tuple(r) for r in expected} == {i: pytest.approx(tuple(r)) for i, r in found.items()}
+    assert katz_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_backoff_model_leaves_few_bytes_on_disk(spark, tmp_path, monkeypatch):
+    # Made-up texts of random words: nearly every pair and triple of words is new.
+    texts = spark.range(2_000).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 500), i -> hex(pmod(xxhash64(id, i), 50000))), ' ') AS text")
+    texts.write.parquet(str(tmp_path / "texts"))
+    monkeypatch.setattr(runtime, "run_folder", lambda _, name: str(tmp_path / name))
+    assert katz_model.score_texts(spark.read.parquet(str(tmp_path / "texts")), F.col("doc_id") % 10 != 0).count() == 2_000
+    size = {name: sum(p.stat().st_size for p in (tmp_path / name).rglob("*.parquet")) for name in ("texts", "katz-model")}
+    assert size["katz-model"] < size["texts"]
+
+
 def test_page_template_is_left_out(spark):
     # Made-up pages: one host marks its articles, the other has only plain elements and a constant notice.
     marked = (

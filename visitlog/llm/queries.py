@@ -93,7 +93,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability of every document under a backoff model learned from nine tenths of them."""
     docs = read_table(spark, sf_dir, "documents")
     held_out = F.coalesce(hash_remainder("doc_id", 10) == 0, F.lit(False))
-    scored = katz_model.score_texts(docs, docs.where(~held_out))
+    scored = katz_model.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
