@@ -53,5 +53,15 @@ def test_phrases_match_brute_force(spark, monkeypatch, shards):
     assert {lang for lang, *_ in found} == {"en", "fr", "und"}
 
 
+def test_scans_after_the_first_round_read_all_shards(spark, monkeypatch):
+    # Made-up texts: no shard alone has enough of any word, so each length waits for the one before.
+    table = spark.createDataFrame([("en", f"a b c d e f. {i}") for i in range(40)], "lang string, text string")
+    scans, read = [], phrases.read_bitmap
+    monkeypatch.setattr(phrases, "read_bitmap", lambda counts: scans.append(1) or read(counts))
+    found = {r.phrase: r.n for r in phrases.frequent_phrases(table, least=40, longest=4, shards=3).where("size = 4").collect()}
+    assert found == {"a b c d": 40, "b c d e": 40, "c d e f": 40}
+    assert len(scans) <= 3 + 4 - 1
+
+
 def test_no_texts_have_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0

@@ -1,6 +1,7 @@
 """Find phrases whose words belong together, by dynamic itemset counting.
 
-The texts are dealt into shards that are scanned in turn, round and round. A scan
+The texts are dealt into shards. The first round scans them in turn; each later round
+reads all shards in one scan, and each for what it has not counted yet. A scan
 counts words and longer phrases side by side. A phrase is active, so that it is counted,
 once its first words and its last words (all but one) have both been seen often
 enough, and longer phrases join in while shorter ones are still being counted. Every
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -138,9 +139,11 @@ def count_phrases(texts: DataFrame, active: bytes, before: bytes | None, longest
     return texts.select("lang", "text").mapInArrow(count, "lang string, size int, phrase string, n long")
 
 
-def settle(totals: DataFrame, oldest: bytes | None, least: int) -> DataFrame:
+def settle(totals: DataFrame, oldest: bytes | None, least: int, longest: int) -> DataFrame:
     """``totals`` with the ``bit`` of each phrase seen ``least`` times, without those that stay too rare.
 
+    Phrases of ``longest`` words admit no longer ones, so they get no bit.
+
     ``oldest`` is the bitmap under which the shard read longest ago was scanned: all
     shards have counted what it admits. It is None until each was read once.
     """
@@ -161,7 +164,7 @@ def settle(totals: DataFrame, oldest: bytes | None, least: int) -> DataFrame:
                         held = np.flatnonzero((sizes > size) & (sizes >= skipped + size))
                         kept[held] |= ~_is_set(oldest, words.marks(first[held] + skipped, size))
             kept |= ~named
-            bit = pa.array(bits, pa.int64(), mask=(n < least) | ~named)
+            bit = pa.array(bits, pa.int64(), mask=(n < least) | ~named | (sizes >= longest))
             yield pa.RecordBatch.from_arrays([*block.rows.columns, bit], names=["lang", "size", "phrase", "n", "bit"]).filter(pa.array(kept))
 
     return totals.select("lang", "size", "phrase", "n").mapInArrow(place, "lang string, size int, phrase string, n long, bit long")
@@ -172,7 +175,7 @@ def read_bitmap(counts: DataFrame) -> bytes:
     part, place = F.shiftright("bit", 15), F.col("bit").bitwiseAND(F.lit((1 << 15) - 1))
     parts = counts.where("bit IS NOT NULL").groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
     bitmap = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         bitmap[row["part"] << 12 : (row["part"] + 1) << 12] = np.frombuffer(row["bits"], dtype=np.uint8)
     return _packed(bitmap)
 
@@ -191,13 +194,16 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int = LONGEST, shard
     scanned: list[bytes | None] = [None] * shards
     counts, scans = None, 0
     while any(bitmap != active for bitmap in scanned):
-        turn = scans % shards
-        found = count_phrases(dealt.where(F.col("shard") == turn), active, scanned[turn], longest)
-        scanned[turn] = active
+        turns = [scans] if scans < shards else range(shards)
+        found = [count_phrases(dealt.where(F.col("shard") == turn), active, scanned[turn], longest) for turn in turns]
+        for turn in turns:
+            scanned[turn] = active
         if counts is not None:
-            found = found.unionByName(counts.drop("bit"))
-        totals = found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-        settle(totals, scanned[(scans + 1) % shards], least).write.parquet(f"{folder}/counts-{scans}")
+            found.append(counts.drop("bit"))
+        # The size follows from the phrase, so it need not be shuffled.
+        totals = reduce(DataFrame.unionByName, found).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        totals = totals.withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
+        settle(totals, scanned[(turns[-1] + 1) % shards], least, longest).write.parquet(f"{folder}/counts-{scans}")
         counts = spark.read.parquet(f"{folder}/counts-{scans}")
         active = read_bitmap(counts)
         scans += 1
