@@ -20,6 +20,7 @@ import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -55,17 +56,15 @@ class PieceIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(string.punctuation)
-        if len(word) < len(piece) and word.lstrip(" ").isalpha():
-            parts = [word, piece[len(word) :]]
-        elif piece.lstrip(" ").isalpha():
-            parts = [piece]
+        if word.lstrip(" ").isalpha():
+            parts = [word, piece[len(word) :]] if len(word) < len(piece) else [piece]
         else:
             parts = PATTERN.findall(piece)
         if len(parts) > 1:
             ids = b"".join(map(self.__getitem__, parts))
         else:
             symbols = piece.encode().decode("latin-1").translate(self._characters)
-            ids = _packed(token.id for token in self._model.tokenize(symbols))
+            ids = _packed([token.id for token in self._model.tokenize(symbols)])
         self[piece] = ids
         return ids
 
@@ -89,7 +88,9 @@ def encode_texts(vocabulary: str, texts: Iterable[str]) -> Iterator[bytes]:
         if any(s in text for s in special):
             yield _packed(tokenizer.encode(text, add_special_tokens=False).ids)
         else:
-            yield b"".join(map(known.__getitem__, pieces(text)))
+            parts = pieces(text)
+            # One call that looks up all pieces is faster than one call for each.
+            yield b"".join(itemgetter(*parts)(known) if len(parts) > 1 else map(known.__getitem__, parts))
         if len(known) > KNOWN_PIECES:
             known.clear()
 
