@@ -63,5 +63,16 @@ def test_scans_after_the_first_round_read_all_shards(spark, monkeypatch):
     assert len(scans) <= 3 + 4 - 1
 
 
+def test_rare_phrases_are_never_spelled_out(spark, monkeypatch):
+    # Made-up texts: every word is frequent, nearly every pair of words is rare.
+    pick = random.Random(8)
+    rows = [("en", " ".join(f"w{pick.randrange(60)}" for _ in range(60)) + ". often met") for _ in range(60)]
+    kinds, read = [], phrases.read_bitmap
+    monkeypatch.setattr(phrases, "read_bitmap", lambda counts: kinds.append({kind for _, kind in counts.dtypes}) or read(counts))
+    found = phrases.frequent_phrases(spark.createDataFrame(rows, "lang string, text string"), least=20)
+    assert [r.phrase for r in found.where("size > 1").collect()] == ["often met"]
+    assert kinds and all(kind == {"bigint"} for kind in kinds)
+
+
 def test_no_texts_have_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0

@@ -8,18 +8,19 @@ enough, and longer phrases join in while shorter ones are still being counted. E
 phrase is counted in each shard once after it became active. The scans end when
 every shard has been read under the final set of active phrases.
 
+Most phrases are rare, so these scans count fingerprints of phrases and spell none out.
 Which phrases were seen often enough travels with the tasks as a bitmap of fixed
-size. Two phrases may share a bit; then more is counted than needed, never less, and
-the exact counts decide in the end. The running counts stay in tables. A phrase that
-all shards have counted and that is still too rare leaves them, so they shrink from
-scan to scan.
+size. Two phrases may share a fingerprint or a bit; then more is counted than needed,
+never less. A last scan counts the phrases left by their words, and these exact counts
+decide. It also finds the longest phrases, which admit no others.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlog.llm.blocks import Block, byte_codes, lower_case, mix, run_hashes, text_blocks, window_hashes
-from visitlog.runtime import run_folder
+from visitlog.llm.blocks import Block, byte_codes, lower_case, mix, run_hashes, text_blocks
+from visitlog.runtime import ScratchTables, short_lived_shuffles
 
 LONGEST = 5
 SHARDS = 2
@@ -69,9 +70,14 @@ class PhraseBlock:
         self.piece = np.cumsum(_ENDS[data])[starts] + text
         languages = block.rows.column("lang").fill_null(NO_LANGUAGE).dictionary_encode()
         self.languages, self.language = languages.dictionary, languages.indices.to_numpy()[text]
-        self.seeds = np.array([zlib.crc32(name.encode()) + 1 for name in self.languages.to_pylist()], dtype=np.uint64)
-        letters = [None, pa.py_buffer(np.r_[0, np.cumsum(ends - starts)]), pa.py_buffer(data[inside].tobytes())]
-        self.words = pa.LargeStringArray.from_buffers(len(starts), *letters[1:])
+        seeds = [int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in self.languages.to_pylist()]
+        self.seeds = np.array(seeds, dtype=np.uint64)
+        self._letters, self._lengths = data[inside], ends - starts
+
+    @cached_property
+    def words(self) -> pa.LargeStringArray:
+        ends = np.r_[0, np.cumsum(self._lengths)]
+        return pa.LargeStringArray.from_buffers(len(self._lengths), pa.py_buffer(ends), pa.py_buffer(self._letters))
 
     def marks(self, first: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         """Fingerprints of the phrases of ``sizes`` words that begin at the words ``first``, with their language."""
@@ -82,16 +88,36 @@ class PhraseBlock:
         count = max(0, len(self.hashes) - size + 1)
         return np.flatnonzero(self.piece[:count] == self.piece[len(self.piece) - count :])
 
-    def rows(self, first: np.ndarray, size: int, times: np.ndarray) -> pa.RecordBatch:
+    def admitted(self, active: bytes, before: bytes | None, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The phrases of each size that ``active`` admits and ``before`` did not: their first words and marks.
+
+        ``before`` is None in a shard's first scan, which also has all words and, as a
+        phrase of size 0 at each word, their number.
+        """
+        first = self.starts(1)
+        marks = self.marks(first, 1)
+        if before is None:
+            yield 0, first, self.marks(first, 0)
+            yield 1, first, marks
+        counted = np.full(len(first), before is not None)
+        for size in range(2, longest + 1):
+            # Only phrases that are admitted themselves can admit longer ones, so ever fewer are looked at.
+            seen, seen_before = np.zeros((2, len(self.hashes) + 1), dtype=bool)
+            seen[first] = _is_set(active, marks)
+            if before is not None:
+                seen_before[first] = counted & _is_set(before, marks)
+            first = self.starts(size)
+            first = first[seen[first] & seen[first + 1]]
+            counted = seen_before[first] & seen_before[first + 1]
+            marks = self.marks(first, size)
+            yield size, first[~counted], marks[~counted]
+
+    def spelled(self, first: np.ndarray, size: int, times: np.ndarray) -> pa.RecordBatch:
+        """The phrases of ``size`` words that begin at the words ``first``, with how often each occurs."""
         words = [self.words.take(pa.array(first + i)) for i in range(size)]
-        text = (pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())) if size > 1 else words[0]).cast(pa.string())
+        text = pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())) if size else pa.array([""] * len(first))
         language = self.languages.take(pa.array(self.language[first]))
-        return _counted(language, np.full(len(first), size), text, times)
-
-
-def _counted(language: pa.Array, sizes: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
-    columns = [language, pa.array(sizes, pa.int32()), phrases, pa.array(times, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "n"])
+        return pa.RecordBatch.from_arrays([language, text.cast(pa.string()), pa.array(times, pa.int64())], names=["lang", "phrase", "n"])
 
 
 def _bits(marks: np.ndarray) -> np.ndarray:
@@ -103,77 +129,44 @@ def _is_set(packed: bytes, marks: np.ndarray) -> np.ndarray:
     return (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(texts: DataFrame, active: bytes, before: bytes | None, longest: int) -> DataFrame:
-    """Occurrences within each block of the phrases that ``active`` admits and ``before`` did not.
+def count_marks(texts: DataFrame, active: bytes, before: bytes | None, longest: int) -> DataFrame:
+    """``(mark, n)``: occurrences within each block of the phrases that ``active`` admits and ``before`` did not.
 
-    Returns lang, size, phrase and n. ``before`` is None in a shard's first scan, which
-    also counts all words and, as a phrase of size 0, their number.
+    A mark is a phrase's fingerprint; it is odd for phrases of ``longest`` words.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            words = PhraseBlock(block)
-            first = words.starts(1)
-            marks = words.marks(first, 1)
-            if before is None:
-                times = np.bincount(words.language, minlength=len(words.languages))
-                yield _counted(words.languages, np.zeros(len(times)), pa.array([""] * len(times)), times)
-                _, at, times = np.unique(marks, return_index=True, return_counts=True)
-                yield words.rows(at, 1, times)
-            counted = np.full(len(first), before is not None)
-            for size in range(2, longest + 1):
-                # Only phrases that are admitted themselves can admit longer ones, so ever fewer are looked at.
-                seen, seen_before = np.zeros((2, len(words.hashes) + 1), dtype=bool)
-                seen[first] = _is_set(active, marks)
-                if before is not None:
-                    seen_before[first] = counted & _is_set(before, marks)
-                first = words.starts(size)
-                first = first[seen[first] & seen[first + 1]]
-                counted = seen_before[first] & seen_before[first + 1]
-                marks = words.marks(first, size)
-                chosen = first[~counted]
-                _, at, times = np.unique(marks[~counted], return_index=True, return_counts=True)
-                if len(at):
-                    yield words.rows(chosen[at], size, times)
-
-    return texts.select("lang", "text").mapInArrow(count, "lang string, size int, phrase string, n long")
+            for size, _, marks in PhraseBlock(block).admitted(active, before, longest):
+                found, times = np.unique(marks >> np.uint64(1) << np.uint64(1) | np.uint64(size == longest), return_counts=True)
+                if len(found):
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())], names=["mark", "n"])
 
+    return texts.select("lang", "text").mapInArrow(count, "mark long, n long")
 
-def settle(totals: DataFrame, oldest: bytes | None, least: int, longest: int) -> DataFrame:
-    """``totals`` with the ``bit`` of each phrase seen ``least`` times, without those that stay too rare.
 
-    Phrases of ``longest`` words admit no longer ones, so they get no bit.
+def count_phrases(texts: DataFrame, frequent: bytes, longest: int) -> DataFrame:
+    """``(lang, phrase, n)``: occurrences within each block of the phrases in ``frequent``, and of the longest that they admit."""
 
-    ``oldest`` is the bitmap under which the shard read longest ago was scanned: all
-    shards have counted what it admits. It is None until each was read once.
-    """
-
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "phrase"):
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
             words = PhraseBlock(block)
-            sizes, n = (block.rows.column(name).to_numpy() for name in ("size", "n"))
-            first = np.r_[0, np.cumsum(sizes)[:-1]]
-            kept, named = n >= least, sizes > 0
-            bits = np.full(len(sizes), -1)
-            bits[named] = _bits(words.marks(first[named], sizes[named]))
-            if oldest is None:
-                kept[:] = True
-            else:
-                for size in range(1, sizes.max(initial=0)):
-                    for skipped in range(sizes.max() - size + 1):
-                        held = np.flatnonzero((sizes > size) & (sizes >= skipped + size))
-                        kept[held] |= ~_is_set(oldest, words.marks(first[held] + skipped, size))
-            kept |= ~named
-            bit = pa.array(bits, pa.int64(), mask=(n < least) | ~named | (sizes >= longest))
-            yield pa.RecordBatch.from_arrays([*block.rows.columns, bit], names=["lang", "size", "phrase", "n", "bit"]).filter(pa.array(kept))
-
-    return totals.select("lang", "size", "phrase", "n").mapInArrow(place, "lang string, size int, phrase string, n long, bit long")
+            for size, first, marks in words.admitted(frequent, None, longest):
+                if size < longest:
+                    kept = _is_set(frequent, marks)
+                    first, marks = first[kept], marks[kept]
+                _, at, times = np.unique(marks, return_index=True, return_counts=True)
+                if len(at):
+                    yield words.spelled(first[at], size, times)
+
+    return texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, n long")
 
 
 def read_bitmap(counts: DataFrame) -> bytes:
-    """All bits of ``counts`` as one packed bitmap; its size is bounded, whatever the number of rows."""
-    part, place = F.shiftright("bit", 15), F.col("bit").bitwiseAND(F.lit((1 << 15) - 1))
-    parts = counts.where("bit IS NOT NULL").groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    """The bits of all marks in ``counts`` as one packed bitmap; its size is bounded, whatever the number of rows."""
+    bit = F.shiftrightunsigned("mark", 20).bitwiseAND(F.lit(BITMAP_BITS - 1))
+    part, place = F.shiftright(bit, 15), bit.bitwiseAND(F.lit((1 << 15) - 1))
+    parts = counts.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
     bitmap = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
     for row in parts.collect():
         bitmap[row["part"] << 12 : (row["part"] + 1) << 12] = np.frombuffer(row["bits"], dtype=np.uint8)
@@ -185,29 +178,32 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int = LONGEST, shard
 
     Returns lang, size, phrase and n; the row of size 0 has the number of all words.
     """
-    spark = texts.sparkSession
-    folder = run_folder(spark, "phrases")
-    shard = F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard")
-    texts.select("lang", "text", shard).write.partitionBy("shard").parquet(f"{folder}/texts")
-    dealt = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    active = _packed(np.zeros(BITMAP_BITS // 8, dtype=np.uint8))
-    scanned: list[bytes | None] = [None] * shards
-    counts, scans = None, 0
-    while any(bitmap != active for bitmap in scanned):
-        turns = [scans] if scans < shards else range(shards)
-        found = [count_phrases(dealt.where(F.col("shard") == turn), active, scanned[turn], longest) for turn in turns]
-        for turn in turns:
-            scanned[turn] = active
-        if counts is not None:
-            found.append(counts.drop("bit"))
-        # The size follows from the phrase, so it need not be shuffled.
-        totals = reduce(DataFrame.unionByName, found).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        totals = totals.withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
-        settle(totals, scanned[(turns[-1] + 1) % shards], least, longest).write.parquet(f"{folder}/counts-{scans}")
-        counts = spark.read.parquet(f"{folder}/counts-{scans}")
-        active = read_bitmap(counts)
-        scans += 1
-    return counts.where((F.col("n") >= least) | (F.col("size") == 0)).drop("bit")
+    scratch = ScratchTables(texts.sparkSession, "phrases")
+    shard = F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard")
+    with short_lived_shuffles(texts.sparkSession):
+        scratch.add("texts", texts.select("lang", "text", shard), "shard")
+        dealt = scratch.read("texts")
+        active = _packed(np.zeros(BITMAP_BITS // 8, dtype=np.uint8))
+        scanned: list[bytes | None] = [None] * shards
+        counts, scans = None, 0
+        while any(bitmap != active for bitmap in scanned):
+            turns = [scans] if scans < shards else range(shards)
+            found = [count_marks(dealt.where(F.col("shard") == turn), active, scanned[turn], longest - 1) for turn in turns]
+            for turn in turns:
+                scanned[turn] = active
+            if counts is not None:
+                found.append(counts)
+            totals = reduce(DataFrame.unionByName, found).groupBy("mark").agg(F.sum("n").alias("n"))
+            # After the first round, each scan completes the counts of all phrases active so far.
+            scratch.add(f"marks-{scans}", totals.where(F.col("n") >= least) if scans >= shards else totals)
+            counts = scratch.read(f"marks-{scans}")
+            active = read_bitmap(counts.where((F.col("n") >= least) & (F.col("mark") % 2 == 0)))
+            scans += 1
+        frequent = read_bitmap(counts.where(F.col("n") >= least))
+        totals = count_phrases(dealt, frequent, longest).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+        scratch.add("phrases", totals.select("lang", size.alias("size"), "phrase", "n"))
+    return scratch.read("phrases")
 
 
 def _part(first: Column | int, size: Column) -> Column:
