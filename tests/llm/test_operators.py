@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -252,6 +253,29 @@ def test_backoff_model_takes_a_condition_and_any_number_of_turns(spark, docs, mo
     assert katz_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_one_block_adds_an_ngram_to_its_history():
+    # Three blocks hold the n-grams 5 and 9; training has 5 in the last two, 9 in none.
+    keys = np.array([5, 9], dtype=np.uint64).tobytes()
+    sent = [katz_model._pack(np.array(c)) for c in ([0, 1], [2 * 3, 0], [2 * 4, 0])]
+    rows = pa.table({"size": [2] * 3, "bucket": [0] * 3, "block": [0, 1, 2], "part": [0] * 3, "keys": [keys] * 3, "counts": sent})
+    answers = np.array([katz_model._unpack(c) for c in katz_model.reply_counts(rows).column("counts").to_pylist()])
+    assert (answers >> 2).tolist() == [[7, 0]] * 3
+    assert (answers & 1).tolist() == [[0, 1]] * 3
+    assert (answers >> 1 & 1)[0].tolist() == [0, 0]
+    assert (answers >> 1 & 1).sum(axis=0).tolist() == [1, 0]
+
+
+def test_scores_do_not_depend_on_how_texts_are_dealt(spark):
+    # Made-up texts that share phrases, with repeated rows, a null id and texts without words.
+    rows = [(i % 40, f"a b {'c' * (i % 3 + 1)} d e{i % 7} a b f{i % 5}") for i in range(60)] + [(None, "a b x"), (70, None), (71, ""), (70, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    learned = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))
+    one, many = (sorted(map(tuple, katz_model.score_texts(texts.repartition(n), learned).collect()), key=str) for n in (1, 9))
+    assert len(one) == len(rows)
+    assert [r[:4] for r in many] == [r[:4] for r in one]
+    assert [x for r in many for x in r[4:]] == pytest.approx([x for r in one for x in r[4:]])
+
+
 def test_backoff_model_leaves_few_bytes_on_disk(spark, tmp_path, monkeypatch):
     # Made-up texts of random words: nearly every pair and triple of words is new.
     texts = spark.range(2_000).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 500), i -> hex(pmod(xxhash64(id, i), 50000))), ' ') AS text")

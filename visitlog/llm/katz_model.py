@@ -10,8 +10,9 @@ count as one.
 N-grams are counted by their fingerprints. Each block of texts sends its distinct
 ones, packed, to the task that counts their range of fingerprints, and gets the
 counts back in the same order. With them it scores its texts; only the backoff
-weights that texts outside training ask for are gathered in a second exchange. Both
-go range by range, so what lies on disk at one time is a fraction of all n-grams.
+weights that texts outside training ask for are gathered in a second exchange, to
+which one block adds each n-gram, however many blocks have it. Both exchanges go
+range by range, so what lies on disk at one time is a fraction of all n-grams.
 """
 
 from __future__ import annotations
@@ -145,12 +146,19 @@ def _merged(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def reply_counts(entries: pa.Table) -> pa.Table:
-    """Sum one range of fingerprints over all blocks and answer each block in its own order."""
+    """Sum one range of fingerprints over all blocks and answer each block in its own order.
+
+    An answer is four times the count in training, plus 2 for the one block that adds the
+    n-gram to the backoff weight of its history, plus 1 for a wanted history.
+    """
     size, bucket, block, part, keys, counts = (entries.column(name).to_pylist() for name in ("size", "bucket", "block", "part", "keys", "counts"))
     found, at, cuts = _merged(keys)
     sent = np.concatenate([_unpack(c) for c in counts])
     total = np.bincount(at, sent >> 1, len(found)).astype(np.int64)
-    answer = (2 * total + (np.bincount(at, sent & 1, len(found)) > 0))[at]
+    answer = (4 * total + (np.bincount(at, sent & 1, len(found)) > 0))[at]
+    learned, adds = np.flatnonzero(sent >> 1), np.zeros(len(found), np.int64)
+    adds[at[learned]] = learned
+    answer[adds[total > 0]] += 2
     of_count = [int((total > 0).sum()), *np.bincount(total[total <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:].tolist()]
     rows = [
         {"block": block[i], "part": part[i], "size": size[i], "bucket": bucket[i], "counts": _pack(answer[cuts[i] : cuts[i + 1]]), "of_count": None if i else of_count}
@@ -172,11 +180,17 @@ def score_blocks(blocks: DataFrame, replies: DataFrame, factors: list[list[float
     def score(rows: pa.Table) -> pa.Table:
         parts = sorted(rows.to_pylist(), key=lambda row: (row["size"], row["bucket"]))
         block, answers = TokenBlock(parts[0], order), parts[1:]
-        counts, wanted = [], []
+        counts, wanted, adds = [], [], []
+        learned = np.flatnonzero(block.learned)
         for size, grams in enumerate(block.grams, 1):
             answer = np.concatenate([_unpack(row["counts"]) for row in answers if row["size"] == size])
-            answer = answer[np.unique(grams, return_inverse=True)[1]]
-            counts.append(answer >> 1)
+            at = np.unique(grams, return_inverse=True)[1]
+            place = np.zeros(len(answer), np.int64)
+            place[at[learned]] = learned
+            adds.append(np.zeros(len(grams), dtype=bool))
+            adds[-1][place[answer & 2 > 0]] = True
+            answer = answer[at]
+            counts.append(answer >> 2)
             wanted.append(answer & 1 > 0)
         word = np.ones(len(block.place), dtype=bool)
         word[block.starts] = False
@@ -194,15 +208,14 @@ def score_blocks(blocks: DataFrame, replies: DataFrame, factors: list[list[float
             asking = asking[np.argsort(history[asking], kind="stable")]
             for bucket, own in _by_bucket(history[asking], shift):
                 out.append({"size": size, "bucket": bucket, "keys": history[asking[own]].tobytes(), "places": _pack(block.place[asking[own]])})
-            adding = np.flatnonzero(word & block.learned & np.roll(wanted[size - 2], 1))
+            adding = np.flatnonzero(word & adds[size - 1] & np.roll(wanted[size - 2], 1))
             keys, at = np.unique(history[adding], return_inverse=True)
-            n = counts[size - 1][adding]
-            freed = np.bincount(at, 1 - kept[size - 1][adding] / n, len(keys))
+            freed = np.bincount(at, counts[size - 1][adding] - kept[size - 1][adding], len(keys))
             if size == 2:
                 shorter = (counts[0][adding] + WORD_SMOOTHING) / total
             else:
                 shorter = kept[size - 2][adding] / (np.roll(counts[size - 3], 1)[adding] + 1)
-            covered = np.bincount(at, shorter / n, len(keys))
+            covered = np.bincount(at, shorter, len(keys))
             for bucket, own in _by_bucket(keys, shift):
                 out.append({"size": size, "bucket": bucket, "keys": keys[own].tobytes(), "freed": freed[own].tobytes(), "covered": covered[own].tobytes()})
         for row in out:
