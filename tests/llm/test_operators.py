@@ -203,6 +203,20 @@ def test_classifier_tells_held_out_documents_apart(spark):
     assert {r.score for r in unlabelled.select("score").distinct().collect()} == {0.5}
 
 
+@pytest.mark.parametrize("bits", [1, 1 << 26])
+def test_only_texts_that_may_be_trusted_are_shuffled(spark, monkeypatch, bits):
+    # With a filter of one bit every document may be trusted, and the join alone decides.
+    monkeypatch.setattr(quality_rules, "FILTER_BITS", bits)
+    rows = [(i % 50, f"text {i}") for i in range(60)] + [(None, "no id"), (7, None)]
+    ids = [*range(0, 40, 2), 4, 4, 7, 999, None]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marked = quality_rules.mark_trusted(docs, spark.createDataFrame([(i,) for i in ids], "doc_id int"))
+    expected = [(1 if i is not None and i in ids else None, text) for i, text in rows]
+    assert collections.Counter(map(tuple, marked.collect())) == collections.Counter(expected)
+    plan = marked._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"SortMergeJoin[^\n]*\n[^\n]*Project[^\n]*\n[^\n]*Filter[^\n]*getbit", plan)
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_backoff_model_matches_brute_force(docs, rows, order):
     tokens = {i: [*(t or "").encode().translate(LOWER).split(), None] for i, t in rows}

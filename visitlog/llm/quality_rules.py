op1_quality_rules: shuffle only texts that may be trusted

Symptom: Learning the n-gram weights shuffles more than the whole input.
Evidence: Every text was sent through a sort-merge join only to learn whether its document is trusted: 113 of 123 MB shuffled on 0.10 GB.
Fix: A bitmap of hashed trusted ids, 8 MB at any data size, is broadcast first; documents it rules out are counted where they are, and the join by sorting still decides the rest.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 708 -> 723 s, shuffle 0.70 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.82 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 170 -> 102 MB; at 6 GB of input CPU 6077 -> 5862 s, shuffle 7.02 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 18.16 GB, longest task 116 -> 92 s, peak JVM execution memory of a task 136 -> 171 MB; with hot keys, at 0.6 GB of input CPU 328 -> 342 s, shuffle 0.21 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -28,6 +28,9 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
+#: Bits of the filter that tells which ids may be trusted; its 8 MB are the same for any number of ids.
+FILTER_BITS = 1 << 26
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` over ``value``, which is computed once however often ``body`` uses it."""
@@ -86,21 +89,35 @@ def ngram_buckets(hashes: Column, buckets: int) -> Column:
     return F.transform(F.concat(hashes, pairs), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
 
 
+def mark_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``trusted`` (1 or null) and ``text`` of every document.
+
+    A bitmap of hashed ids, bounded in size and so safe to broadcast, first tells which
+    documents may be trusted. Only their texts are shuffled to be joined with the ids,
+    which decides; all others stay where they are. The two tables grow together, so that
+    join is always by sorting.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(FILTER_BITS))
+    part, place = F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).cast("int").alias("place")
+    # Dealt by part first, so that ids are shuffled and not a bitmap from every task.
+    bitmap = trusted.select(part, place).repartition("part").groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("place", 3) + 1, F.lit(1))), 16, 10).cast("int")
+    may_be = F.coalesce(F.getbit(byte, F.col("place") % 8) == 1, F.lit(False)).alias("may_be")
+    texts = docs.select("doc_id", "text", part, place).join(F.broadcast(bitmap), "part", "left").select("doc_id", "text", may_be)
+    chosen = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    joined = texts.where("may_be").join(chosen.hint("merge"), "doc_id", "left").select("trusted", "text")
+    return joined.unionByName(texts.where("NOT may_be").select(F.lit(None).cast("int").alias("trusted"), "text"))
+
+
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, smoothing: float) -> Column:
     """The log probability ratio, trusted over raw, of every bucket in order, as a constant array.
 
-    The target counts take every trusted document, the raw counts every document. The
-    two tables grow together, so they are always joined by sorting, never by broadcast.
+    The target counts take every trusted document, the raw counts every document.
     Counts are summed within each task before they are shuffled, and ``buckets``
     bounds what is left.
     """
-    chosen = trusted.select(F.col("doc_id").alias("id")).distinct().withColumn("trusted", F.lit(1))
     hashes = F.transform(words_of(F.coalesce("text", F.lit(""))), lambda w: F.xxhash64(w))
-    grams = (
-        docs.select(F.col("doc_id").alias("id"), "text")
-        .join(chosen.hint("merge"), "id", "left")
-        .select("trusted", F.explode(let(hashes, lambda h: ngram_buckets(h, buckets))).alias("bucket"))
-    )
+    grams = mark_trusted(docs, trusted).select("trusted", F.explode(let(hashes, lambda h: ngram_buckets(h, buckets))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     raw, target = [0] * buckets, [0] * buckets
     for row in counts.collect():
