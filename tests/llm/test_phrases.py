@@ -7,7 +7,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from visitlog import runtime
 from visitlog.llm import phrases
 
 
@@ -74,5 +76,12 @@ def test_rare_phrases_are_never_spelled_out(spark, monkeypatch):
     assert kinds and all(kind == {"bigint"} for kind in kinds)
 
 
+def test_counts_of_rare_phrases_are_not_kept(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(runtime, "run_folder", lambda _, name: str(tmp_path / name))
+    table = spark.createDataFrame(_texts(), "lang string, text string")
+    assert phrases.frequent_phrases(table.na.fill("und", ["lang"]).na.fill("", ["text"]), least=20, shards=2).count()
+    assert spark.read.parquet(str(tmp_path / "phrases" / "marks*")).agg(F.min("n")).first()[0] >= 10
+
+
 def test_no_texts_have_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0

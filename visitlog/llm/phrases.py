@@ -10,13 +10,16 @@ every shard has been read under the final set of active phrases.
 
 Most phrases are rare, so these scans count fingerprints of phrases and spell none out.
 Which phrases were seen often enough travels with the tasks as a bitmap of fixed
-size. Two phrases may share a fingerprint or a bit; then more is counted than needed,
+size. The first scans may count a phrase in pieces, at most one for each shard. A frequent
+phrase has its share of the occurrences in one of them, so each scan keeps only the phrases
+that reach this share, and no counts are carried on to the next. Two phrases may share a fingerprint or a bit; then more is counted than needed,
 never less. A last scan counts the phrases left by their words, and these exact counts
 decide. It also finds the longest phrases, which admit no others.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache, reduce
@@ -185,21 +188,19 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int = LONGEST, shard
         dealt = scratch.read("texts")
         active = _packed(np.zeros(BITMAP_BITS // 8, dtype=np.uint8))
         scanned: list[bytes | None] = [None] * shards
-        counts, scans = None, 0
+        scans = 0
         while any(bitmap != active for bitmap in scanned):
             turns = [scans] if scans < shards else range(shards)
             found = [count_marks(dealt.where(F.col("shard") == turn), active, scanned[turn], longest - 1) for turn in turns]
             for turn in turns:
                 scanned[turn] = active
-            if counts is not None:
-                found.append(counts)
             totals = reduce(DataFrame.unionByName, found).groupBy("mark").agg(F.sum("n").alias("n"))
-            # After the first round, each scan completes the counts of all phrases active so far.
-            scratch.add(f"marks-{scans}", totals.where(F.col("n") >= least) if scans >= shards else totals)
-            counts = scratch.read(f"marks-{scans}")
-            active = read_bitmap(counts.where((F.col("n") >= least) & (F.col("mark") % 2 == 0)))
+            # Phrases that join in after the first scan of all shards are counted in one piece.
+            share = math.ceil(least / shards) if scans <= shards else least
+            scratch.add("marks", totals.where(F.col("n") >= share))
+            active = read_bitmap(scratch.read("marks").where(F.col("mark") % 2 == 0))
             scans += 1
-        frequent = read_bitmap(counts.where(F.col("n") >= least))
+        frequent = read_bitmap(scratch.read("marks"))
         totals = count_phrases(dealt, frequent, longest).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
         scratch.add("phrases", totals.select("lang", size.alias("size"), "phrase", "n"))
